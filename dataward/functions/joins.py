@@ -1,0 +1,24 @@
+"""Join helpers that keep broadcasts behind a proven size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Reference tables (register, tenant names, exclusions) are keyed by classifier and
+# hold a few thousand rows; anything above this bound is joined by shuffle instead.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      bound_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it provably has at most ``max_rows`` rows.
+
+    ``bound_rows`` is a known upper bound on the rows of ``df``, typically the
+    row count of the raw table it was filtered or aggregated from (a count that
+    Parquet answers from file footers).  Without it the rows of ``df`` are
+    counted.  Above the bound the plain DataFrame is returned and Spark plans
+    a shuffle join, which AQE may still turn into a broadcast at runtime.
+    """
+    n = df.count() if bound_rows is None else bound_rows
+    return F.broadcast(df) if n <= max_rows else df

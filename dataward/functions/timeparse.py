@@ -39,7 +39,7 @@ def written_date_hour(text: Column) -> tuple[Column, Column]:
     """Date and hour exactly as written (no offset conversion), null if unparseable."""
     t = strip(text)
     ok = t.rlike(ISO_SHAPE)
-    d = F.try_to_date(F.regexp_extract(t, ISO_SHAPE, 1), F.lit("yyyy-MM-dd"))
+    d = F.try_to_date(F.regexp_extract(t, ISO_SHAPE, 1), "yyyy-MM-dd")
     h = F.regexp_extract(t, ISO_SHAPE, 2).substr(1, 2).cast("int")
     valid = ok & parse_event_time(text).isNotNull()
     return F.when(valid, d), F.when(valid, h)
