@@ -57,3 +57,22 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         return current
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def shared_work_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the cluster's shared checkpoint folder.
+
+    On a cluster ``spark.checkpoint.dir`` names storage every executor can
+    reach; it must be set.  Only a local-mode session without that setting
+    gets a new folder under the machine's temporary directory.
+    """
+    import tempfile
+    import uuid
+
+    base = checkpoint_dir(spark)
+    if not base:
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running " + job)
+        base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="dataward-"))
+    return f"{base.rstrip('/')}/dataward/{job}-{uuid.uuid4().hex[:12]}"
