@@ -112,10 +112,21 @@ def _latest_first_spelling(df: DataFrame, key: str, spelling: Column, out: str)
 class ActivityStar:
     """Lazily built star tables over one export's tables."""
 
-    def __init__(self, tables, strip_prefixes=(), division_parent: str = "Divisions"):
+    def __init__(self, tables, strip_prefixes=(), division_parent: str = "Divisions",
+                 reference: "ActivityStar | None" = None):
         self.t = tables
         self.strip_prefixes = tuple(strip_prefixes)
         self.division_parent = division_parent
+        if reference is not None:  # reuse lookups already built (e.g. across stream batches)
+            for name in ("reference_rows", "register_full", "user_map", "name_map"):
+                self.__dict__[name] = getattr(reference, name)
+
+    def cache_reference(self) -> "ActivityStar":
+        """Build the reference lookups once and keep them cached for repeated use."""
+        for name in ("register_full", "user_map", "name_map"):
+            self.__dict__[name] = getattr(self, name).persist()
+        self.reference_rows
+        return self
 
     # -- inputs -------------------------------------------------------------
     @cached_property
@@ -140,6 +151,10 @@ class ActivityStar:
     def user_map(self) -> DataFrame:
         return R.user_mapping(self.t.user_directory)
 
+    @cached_property
+    def name_map(self) -> DataFrame:
+        return R.sit_name_map(self.t.sit_names, self.strip_prefixes)
+
     # -- activities ------------------------------------------------------------
     @cached_property
     def acts(self) -> DataFrame:
@@ -158,6 +173,21 @@ class ActivityStar:
         }).drop("_u_addr", "_u_dept", "_u_div")
         return acts.withColumn("department_id", department_key(F.col("department"), F.col("division")))
 
+    def materialize(self, folder: str) -> None:
+        """Write the shared intermediates once and read every later table from them.
+
+        The enriched unique activities and the resolved detections feed all 27
+        star tables; staging them as Parquet in the run folder cuts the lineage,
+        so a lost executor recomputes from the staged files, not from the raw scan.
+        """
+        spark = self.raw.sparkSession
+        self.acts.write.mode("errorifexists").parquet(f"{folder}/activities")
+        acts = spark.read.parquet(f"{folder}/activities")
+        self.__dict__["acts"] = acts
+        self.__dict__["unique"] = acts
+        self.resolved.write.mode("errorifexists").parquet(f"{folder}/detections")
+        self.__dict__["resolved"] = spark.read.parquet(f"{folder}/detections")
+
     def enrich_users(self) -> DataFrame:
         return self.acts.select("record_identity", F.col("user_address").alias("address"),
                                 "department", "division", "department_id")
@@ -167,8 +197,7 @@ class ActivityStar:
     def resolved(self) -> DataFrame:
         """Every detection of every unique activity, resolved (exclusions included)."""
         dets = D.explode_detections(self.acts, list(DETECTION_CARRY))
-        names = R.sit_name_map(self.t.sit_names, self.strip_prefixes)
-        return D.resolve_sit_names(dets, R.register_by_id(self.register_full), names,
+        return D.resolve_sit_names(dets, R.register_by_id(self.register_full), self.name_map,
                                    R.register_by_name(self.register_full),
                                    register_rows=self.reference_rows["risk_register"],
                                    name_rows=self.reference_rows["sit_names"])

@@ -20,10 +20,14 @@ REFERENCE_TABLES = ("user_directory", "risk_register", "sit_names", "excluded_si
 class Tables:
     """Lazy handles on the tables of one export root."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(overrides or {})
+
+    def with_table(self, name: str, df: DataFrame) -> "Tables":
+        """The same export with ``name`` replaced by ``df`` (e.g. one streamed micro-batch)."""
+        return Tables(self.spark, self.root, {**self._cache, name: df})
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
