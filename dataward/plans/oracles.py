@@ -1,9 +1,29 @@
-"""DuckDB SQL that states the result of some queries, for cross-checking.
+"""Reference SQL of the jobs whose result plain SQL can state.
 
-Each SQL text lives beside the operator it checks; this module only gathers
-them by query name.  The SQL reads the tables as views named after them.
+Each statement lives beside the job it describes and is written for DuckDB
+over the input tables registered as views under their own names.  This module
+pairs every statement with its job, so a test can run both on the same tables
+and compare the rows.
 """
 
 from __future__ import annotations
 
-ORACLES: dict[str, str] = {}
+from dataward.plans import ledgers
+
+# query name -> (job taking (spark, root), reference SQL)
+CHECKS = {
+    "inventory_totals": (ledgers.inventory_totals, ledgers.INVENTORY_TOTALS_SQL),
+    "count_discrepancies": (ledgers.count_discrepancies, ledgers.COUNT_DISCREPANCIES_SQL),
+    "coverage_progress": (ledgers.coverage_progress, ledgers.COVERAGE_PROGRESS_SQL),
+    "export_reconciliation": (ledgers.export_reconciliation, ledgers.EXPORT_RECONCILIATION_SQL),
+    "snapshot_delta": (ledgers.snapshot_delta, ledgers.SNAPSHOT_DELTA_SQL),
+    "snapshot_refresh": (ledgers.snapshot_refresh, ledgers.SNAPSHOT_REFRESH_SQL),
+    "upsert_count_snapshot": (ledgers.upsert_count_snapshot, ledgers.UPSERT_COUNT_SNAPSHOT_SQL),
+    "filter_small_locations": (ledgers.filter_small_locations, ledgers.FILTER_SMALL_LOCATIONS_SQL),
+    "location_size_profile": (ledgers.location_size_profile, ledgers.LOCATION_SIZE_PROFILE_SQL),
+    "telemetry_stats": (ledgers.telemetry_stats, ledgers.TELEMETRY_STATS_SQL),
+    "top_classifier_progress": (ledgers.top_classifier_progress, ledgers.TOP_CLASSIFIER_PROGRESS_SQL),
+    "error_log_triage": (ledgers.error_log_triage, ledgers.ERROR_LOG_TRIAGE_SQL),
+}
+
+ORACLES: dict[str, str] = {name: sql for name, (_, sql) in CHECKS.items()}
