@@ -8,7 +8,7 @@ and compare the rows.
 
 from __future__ import annotations
 
-from dataward.plans import ledgers
+from dataward.plans import ledgers, warehouse
 
 # query name -> (job taking (spark, root), reference SQL)
 CHECKS = {
@@ -24,6 +24,14 @@ CHECKS = {
     "telemetry_stats": (ledgers.telemetry_stats, ledgers.TELEMETRY_STATS_SQL),
     "top_classifier_progress": (ledgers.top_classifier_progress, ledgers.TOP_CLASSIFIER_PROGRESS_SQL),
     "error_log_triage": (ledgers.error_log_triage, ledgers.ERROR_LOG_TRIAGE_SQL),
+    "dedup_activities": (warehouse.dedup_activities, warehouse.DEDUP_ACTIVITIES_SQL),
+    "merge_activity_pages": (warehouse.merge_activity_pages, warehouse.MERGE_ACTIVITY_PAGES_SQL),
+    "event_time_utc": (warehouse.event_time_utc, warehouse.EVENT_TIME_UTC_SQL),
+    "classify_activities": (warehouse.classify_activities, warehouse.CLASSIFY_ACTIVITIES_SQL),
+    "activity_flags": (warehouse.activity_flags, warehouse.ACTIVITY_FLAGS_SQL),
+    "select_activities": (warehouse.select_activities, warehouse.SELECT_ACTIVITIES_SQL),
+    "slice_time_window": (warehouse.slice_time_window, warehouse.SLICE_TIME_WINDOW_SQL),
+    "unknown_categories": (warehouse.unknown_categories, warehouse.UNKNOWN_CATEGORIES_SQL),
 }
 
 ORACLES: dict[str, str] = {name: sql for name, (_, sql) in CHECKS.items()}

@@ -173,3 +173,127 @@ agg_domain_sit_day = _star_table("agg_domain_sit_day")
 
 def activity_record_index(spark: SparkSession, root: str, processed_at="2024-04-02 00:00:00") -> DataFrame:
     return star(spark, root).activity_record_index(processed_at)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) stating the results
+# of the activity jobs; the test suite compares each job with its statement.
+
+# Trim white space at both ends (tabs and line breaks included).
+_TRIM = "regexp_replace({}, '^\\s+|\\s+$', '', 'g')"
+# yyyy-MM-dd, 'T' or one space, HH:mm:ss, up to 6 fraction digits, optional Z or +-HH:mm.
+_ISO = "'^(\\d{4}-\\d{2}-\\d{2})[T ](\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?)(Z|[+-]\\d{2}:\\d{2})?$'"
+
+DEDUP_ACTIVITIES_SQL = f"""
+SELECT ident AS record_identity, page_path, page_offset
+FROM (SELECT {_TRIM.format('record_identity')} AS ident, page_path, page_offset FROM activity_records)
+WHERE ident <> ''
+QUALIFY row_number() OVER (PARTITION BY ident ORDER BY page_path, page_offset) = 1
+"""
+
+MERGE_ACTIVITY_PAGES_SQL = f"""
+WITH r AS (SELECT lower(nullif({_TRIM.format('record_identity')}, '')) AS ident, page_path FROM activity_records),
+c AS (SELECT count(*) AS total_records,
+             count(DISTINCT ident) + count(*) FILTER (WHERE ident IS NULL) AS unique_records,
+             count(DISTINCT page_path) AS page_count FROM r)
+SELECT total_records, unique_records, total_records - unique_records AS duplicate_records, page_count FROM c
+"""
+
+# Parsed event time of every record: wall time shifted by its offset to UTC.
+_EVENT_TIME = f"""
+  SELECT *, CASE WHEN regexp_matches(h, {_ISO}) THEN
+              TRY_CAST(regexp_extract(h, {_ISO}, 1) || ' ' || regexp_extract(h, {_ISO}, 2) AS TIMESTAMP)
+              - to_minutes(CASE WHEN regexp_extract(h, {_ISO}, 4) IN ('', 'Z') THEN 0
+                                ELSE (CASE WHEN starts_with(regexp_extract(h, {_ISO}, 4), '-') THEN -1 ELSE 1 END)
+                                     * (substr(regexp_extract(h, {_ISO}, 4), 2, 2)::INTEGER * 60
+                                        + substr(regexp_extract(h, {_ISO}, 4), 5, 2)::INTEGER) END)
+            END AS ts
+  FROM (SELECT *, {_TRIM.format('happened')} AS h FROM activity_records)"""
+
+EVENT_TIME_UTC_SQL = f"""
+SELECT page_path, page_offset, ts AS happened_at, (year(ts) * 10000 + month(ts) * 100 + day(ts))::BIGINT AS date_key
+FROM ({_EVENT_TIME})
+"""
+
+# Object items of a loosely shaped JSON field: a list's objects, an object itself,
+# JSON text holding either decoded once; anything else gives none.
+_ITEMS = """(CASE WHEN json_valid(inner_{c}) AND json_type(inner_{c}) = 'ARRAY'
+                 THEN list_filter(CAST(inner_{c} AS JSON[]), lambda x: json_type(x) = 'OBJECT')
+             WHEN json_valid(inner_{c}) AND json_type(inner_{c}) = 'OBJECT' THEN [inner_{c}::JSON]
+             ELSE []::JSON[] END)"""
+_INNER = """CASE WHEN starts_with({t}, '"') AND json_valid({t}) THEN {trim_decoded} ELSE {t} END AS inner_{c}"""
+
+
+def _inner(column: str) -> str:
+    t = _TRIM.format(column)
+    return _INNER.format(t=t, c=column, trim_decoded=_TRIM.format(f"json_extract_string({t}, '$')"))
+
+
+_EGRESS = ", ".join("'" + a + "'" for a in (
+    "FileUploaded", "FileCopiedToRemovableMedia", "FileCopiedToNetworkShare", "FileCopiedToCloud",
+    "FileTransferredByAIP", "FilePrinted", "ContentExtractionAllowed", "AccessByUnallowedApp",
+    "FileUploadedToCloud", "FileCopiedToClipboard", "BrowserUpload", "File copied to removable media",
+    "File created on removable media", "File copied to remote desktop session", "File copied to cloud",
+    "File copied to network share", "File uploaded to cloud", "File copied to clipboard", "File printed",
+    "File uploaded"))
+
+CLASSIFY_ACTIVITIES_SQL = f"""
+WITH u AS ({DEDUP_ACTIVITIES_SQL}),
+r AS (SELECT u.record_identity, a.activity, a.workload, {_inner('policy_match')}, {_inner('email_info')}
+      FROM u JOIN activity_records a ON a.page_path = u.page_path AND a.page_offset = u.page_offset),
+f AS (SELECT record_identity, lower(coalesce(activity, '')) AS la, lower(coalesce(workload, '')) AS lw, activity,
+             len({_ITEMS.format(c='policy_match')}) > 0 AS has_policy,
+             len(list_filter({_ITEMS.format(c='email_info')}, lambda x: len(json_keys(x)) > 0)) > 0 AS has_email
+      FROM r)
+SELECT record_identity,
+       CASE WHEN contains(la, 'copilot') OR contains(lw, 'copilot') THEN 'Copilot'
+            WHEN has_policy THEN 'DLP' WHEN has_email THEN 'Email'
+            WHEN coalesce(activity IN ({_EGRESS}), false) THEN 'Egress'
+            WHEN contains(la, 'file') OR contains(lw, 'file') THEN 'File'
+            ELSE 'Other' END AS activity_group
+FROM f
+"""
+
+ACTIVITY_FLAGS_SQL = f"""
+SELECT page_path, page_offset,
+       CASE WHEN ts IS NOT NULL THEN TRY_CAST(regexp_extract(h, {_ISO}, 1) AS DATE) END AS happened_date,
+       CASE WHEN ts IS NOT NULL THEN substr(regexp_extract(h, {_ISO}, 2), 1, 2)::INTEGER END AS happened_hour,
+       coalesce(nullif(CASE WHEN coalesce(file_path, '') <> '' THEN regexp_extract(file_path, '([^/\\\\]*)$', 1) END, ''),
+                item_name) AS file_name,
+       coalesce(activity IN ({_EGRESS}), false) AS is_egress,
+       coalesce(activity = 'CopilotInteraction', false) AS is_copilot,
+       policy_match IS NOT NULL AS is_dlp,
+       sit_data IS NOT NULL AS has_sensitive_data,
+       coalesce(regexp_matches(user_principal,
+         '(?i)(^svc[_.-]|^service[_.-]|@.*\\.onmicrosoft\\.com$|^app@|^s-\\d)'), false) AS is_service_account
+FROM ({_EVENT_TIME})
+"""
+
+# The example selectors of ``select_activities``: both categories are mixed, so both filter.
+SELECT_ACTIVITIES_SQL = """
+SELECT page_path, page_offset FROM activity_records
+WHERE activity IN ('DLPRuleMatch', 'FileCopiedToRemovableMedia', 'FileUploaded', 'FilePrinted')
+  AND workload IN ('Endpoint devices', 'Exchange')
+"""
+
+# Window of the job's defaults: as_of 2024-03-31 12:00:00, 7 days.
+SLICE_TIME_WINDOW_SQL = f"""
+WITH u AS ({DEDUP_ACTIVITIES_SQL}),
+t AS (SELECT u.record_identity, e.ts AS happened_at,
+             TIMESTAMP '2024-03-31 11:55:00' AS w_end, TIMESTAMP '2024-03-24 11:55:00' AS w_start
+      FROM u JOIN ({_EVENT_TIME}) e ON e.page_path = u.page_path AND e.page_offset = u.page_offset)
+SELECT record_identity, happened_at, greatest(w_start, date_trunc('day', happened_at)::TIMESTAMP) AS slice_start,
+       least(w_end, date_trunc('day', happened_at)::TIMESTAMP + INTERVAL 1 DAY) AS slice_end
+FROM t WHERE happened_at >= w_start AND happened_at < w_end
+"""
+
+_KNOWN_ACTIVITIES = ", ".join("'" + a.lower() + "'" for a in KNOWN_ACTIVITIES)
+_KNOWN_WORKLOADS = ", ".join("'" + w.lower() + "'" for w in KNOWN_WORKLOADS)
+
+UNKNOWN_CATEGORIES_SQL = f"""
+SELECT 'activity' AS kind, lower(activity) AS value, count(*) AS n_rows FROM activity_records
+WHERE activity IS NOT NULL AND lower(activity) NOT IN ({_KNOWN_ACTIVITIES}) GROUP BY lower(activity)
+UNION ALL
+SELECT 'workload', lower(workload), count(*) FROM activity_records
+WHERE workload IS NOT NULL AND lower(workload) NOT IN ({_KNOWN_WORKLOADS}) GROUP BY lower(workload)
+"""

@@ -1,20 +1,25 @@
 """Every job with reference SQL returns exactly the rows its SQL states."""
 
+import os
+
 import pytest
 
 from dataward.plans.oracles import CHECKS
 from rows import diff_summary, duck_rows, duck_views, spark_rows
 
 
-@pytest.fixture(scope="module")
-def con(sf_small):
-    return duck_views(sf_small)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def dataset(request, data_dir):
+    """The regular tables, then a small copy with nulls, repeated rows and repeated keys."""
+    root = os.path.join(data_dir, request.param)
+    return root, duck_views(root)
 
 
 @pytest.mark.parametrize("name", sorted(CHECKS))
-def test_job_matches_reference_sql(spark, sf_small, con, name):
+def test_job_matches_reference_sql(spark, dataset, name):
+    root, con = dataset
     job, sql = CHECKS[name]
-    df = job(spark, sf_small)
+    df = job(spark, root)
     cols, want = duck_rows(con, sql)
     assert df.columns == cols
     got = spark_rows(df)
