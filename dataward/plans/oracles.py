@@ -32,6 +32,11 @@ CHECKS = {
     "select_activities": (warehouse.select_activities, warehouse.SELECT_ACTIVITIES_SQL),
     "slice_time_window": (warehouse.slice_time_window, warehouse.SLICE_TIME_WINDOW_SQL),
     "unknown_categories": (warehouse.unknown_categories, warehouse.UNKNOWN_CATEGORIES_SQL),
+    "risk_register_clean": (warehouse.risk_register_clean, warehouse.RISK_REGISTER_CLEAN_SQL),
+    "sit_name_map": (warehouse.sit_name_map, warehouse.SIT_NAME_MAP_SQL),
+    "resolve_sit_names": (warehouse.resolve_sit_names, warehouse.RESOLVE_SIT_NAMES_SQL),
+    "fact_activity_sit": (warehouse.fact_activity_sit, warehouse.FACT_ACTIVITY_SIT_SQL),
+    "activity_risk": (warehouse.activity_risk, warehouse.ACTIVITY_RISK_SQL),
 }
 
 ORACLES: dict[str, str] = {name: sql for name, (_, sql) in CHECKS.items()}

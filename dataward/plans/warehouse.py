@@ -297,3 +297,142 @@ UNION ALL
 SELECT 'workload', lower(workload), count(*) FROM activity_records
 WHERE workload IS NOT NULL AND lower(workload) NOT IN ({_KNOWN_WORKLOADS}) GROUP BY lower(workload)
 """
+
+_GUID = "'^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$'"
+# trim, collapse white space, lower-case
+_NORM = "lower(regexp_replace(" + _TRIM + ", '\\s+', ' ', 'g'))"
+_REGISTER_FIELDS = ("category", "risk_description", "reference_url", "protective_marking", "label_code",
+                    "classifier_type", "jurisdictions", "confidence", "classification_tier",
+                    "generic_classification")
+
+# Cleaned register rows with their precedence (GUID rows, then slug rows, by row_no).
+_REGISTER = f"""
+  WITH r AS (
+    SELECT *, {_TRIM.format('guid_or_slug')} AS id, {_TRIM.format('sit_name')} AS nm,
+           regexp_matches({_TRIM.format('guid_or_slug')}, {_GUID}) AS is_guid
+    FROM risk_register WHERE coalesce({_TRIM.format('sit_name')}, '') <> ''),
+  fs AS (SELECT * FROM r WHERE NOT is_guid QUALIFY row_number() OVER (PARTITION BY nm ORDER BY row_no) = 1),
+  merged AS (
+    SELECT g.id, g.nm, g.is_guid, g.row_no,
+           CASE WHEN fs.risk_rating IS NOT NULL THEN fs.risk_rating ELSE g.risk_rating END AS risk_rating,
+           {", ".join(f"CASE WHEN coalesce({_TRIM.format('fs.' + c)}, '') <> '' THEN fs.{c} ELSE g.{c} END AS {c}"
+                      for c in _REGISTER_FIELDS)}
+    FROM r g LEFT JOIN fs ON fs.nm = g.nm WHERE g.is_guid),
+  rest AS (SELECT id, nm, is_guid, row_no, risk_rating, {", ".join(_REGISTER_FIELDS)} FROM r s
+           WHERE NOT is_guid AND NOT EXISTS (SELECT 1 FROM r g WHERE g.is_guid AND g.nm = s.nm)),
+  keyed AS (
+    SELECT *, CASE WHEN id <> '' THEN lower(id) ELSE 'name:' || {_NORM.format('nm')} END AS sit_key,
+           CASE WHEN is_guid THEN 0 ELSE 1 END AS grp
+    FROM (SELECT * FROM merged UNION ALL SELECT * FROM rest))
+  SELECT * FROM keyed QUALIFY row_number() OVER (PARTITION BY sit_key ORDER BY grp, row_no) = 1"""
+
+RISK_REGISTER_CLEAN_SQL = f"""
+SELECT sit_key, CASE WHEN is_guid THEN lower(id) END AS sit_id,
+       CASE WHEN NOT is_guid AND id <> '' THEN lower(id) END AS sit_slug, nm AS sit_name, category,
+       risk_rating::BIGINT AS risk_rating,
+       CASE WHEN risk_rating IS NULL THEN 'Unrated' WHEN risk_rating >= 9 THEN 'Critical'
+            WHEN risk_rating >= 7 THEN 'High' WHEN risk_rating >= 4 THEN 'Medium' ELSE 'Low' END AS risk_band,
+       risk_rating IS NULL AS is_unrated, row_no
+FROM ({_REGISTER})
+"""
+
+_NAME_MAP = f"""
+  SELECT lower({_TRIM.format('guid')}) AS guid, name, source FROM (
+    SELECT *, trim(regexp_replace(coalesce(name, ''), '\\s+', ' ', 'g')) AS n FROM sit_names
+    WHERE regexp_matches({_TRIM.format('guid')}, {_GUID}))
+  WHERE n <> '' AND NOT regexp_matches(n, {_GUID})
+  QUALIFY row_number() OVER (PARTITION BY lower({_TRIM.format('guid')}) ORDER BY source_rank, pair_no) = 1"""
+
+SIT_NAME_MAP_SQL = f"""
+SELECT guid, trim(regexp_replace(name, '\\s+', ' ', 'g')) AS name, source FROM ({_NAME_MAP})
+"""
+
+# Detections of the unique activities: sit_data decoded (twice for JSON text holding JSON
+# text), a single object as a one-item list, string items decoded, non-objects skipped.
+_DETECTIONS = f"""
+  WITH u AS ({DEDUP_ACTIVITIES_SQL}),
+  a AS (SELECT u.record_identity, x.sit_buckets, {_inner('sit_data')}
+        FROM u JOIN activity_records x ON x.page_path = u.page_path AND x.page_offset = u.page_offset),
+  l AS (SELECT record_identity, sit_buckets,
+               list_filter(list_transform({_ITEMS.replace("json_type(x) = 'OBJECT'", "true").format(c='sit_data')},
+                   lambda x: CASE WHEN json_type(x) = 'VARCHAR' AND json_valid(json_extract_string(x, '$'))
+                                  THEN json_extract_string(x, '$')::JSON ELSE x END),
+                   lambda x: json_type(x) = 'OBJECT') AS items
+        FROM a)
+  SELECT record_identity, sit_buckets, unnest(items) AS item, unnest(range(len(items)::BIGINT))::INTEGER AS position
+  FROM l"""
+
+_RESOLVED = f"""
+  WITH d AS (
+    SELECT *, lower(nullif({_TRIM.format("item->>'SensitiveInfoTypeId'")}, '')) AS sit_id,
+           nullif({_TRIM.format("item->>'SensitiveInfoTypeName'")}, '') AS payload_name
+    FROM ({_DETECTIONS})),
+  reg AS ({_REGISTER}),
+  by_name AS (SELECT {_NORM.format('nm')} AS nn, sit_key, nm, risk_rating FROM reg
+              QUALIFY row_number() OVER (PARTITION BY {_NORM.format('nm')} ORDER BY grp, row_no) = 1),
+  named AS (
+    SELECT d.*, reg.sit_key AS reg_key, reg.nm AS reg_name, reg.risk_rating AS reg_rating,
+           CASE WHEN reg.sit_key IS NOT NULL THEN 'register' WHEN payload_name IS NOT NULL THEN 'payload'
+                WHEN t.name IS NOT NULL THEN 'tenant' ELSE 'unresolved' END AS name_source,
+           CASE WHEN reg.sit_key IS NOT NULL THEN reg.nm WHEN payload_name IS NOT NULL THEN payload_name
+                WHEN t.name IS NOT NULL THEN t.name ELSE coalesce(d.sit_id, 'unknown') END AS name0
+    FROM d
+    LEFT JOIN (SELECT * FROM reg WHERE is_guid) reg ON lower(reg.id) = d.sit_id
+    LEFT JOIN ({_NAME_MAP}) t ON t.guid = d.sit_id)
+  SELECT n.*, b.sit_key IS NOT NULL AS bridged,
+         CASE WHEN reg_key IS NOT NULL THEN reg_key WHEN b.sit_key IS NOT NULL THEN b.sit_key
+              ELSE coalesce(sit_id, 'name:' || {_NORM.format('name0')}) END AS sit_key,
+         CASE WHEN b.sit_key IS NOT NULL THEN b.nm ELSE name0 END AS sit_name,
+         CASE WHEN reg_key IS NOT NULL THEN reg_rating WHEN b.sit_key IS NOT NULL THEN b.risk_rating END::BIGINT
+           AS risk_rating
+  FROM named n
+  LEFT JOIN by_name b ON n.name_source IN ('payload', 'tenant') AND b.nn = {_NORM.format('n.name0')}"""
+
+RESOLVE_SIT_NAMES_SQL = f"""
+SELECT record_identity, position, sit_id, sit_key, sit_name, name_source, bridged, risk_rating FROM ({_RESOLVED})
+"""
+
+_INT_TEXT = "trunc(TRY_CAST({} AS DOUBLE))::BIGINT"
+
+_FACT = f"""
+  WITH r AS ({_RESOLVED}),
+  s AS (
+    SELECT r.*, coalesce({_INT_TEXT.format("item->>'Count'")}, 0) AS match_count,
+           {_INT_TEXT.format("item->>'Confidence'")} AS confidence,
+           (SELECT {_INT_TEXT.format("b->>'High'")} FROM (
+              SELECT unnest(CASE WHEN json_valid(sit_buckets) AND json_type(sit_buckets) = 'ARRAY'
+                                 THEN CAST(sit_buckets AS JSON[])
+                                 WHEN json_valid(sit_buckets) AND json_type(sit_buckets) = 'OBJECT'
+                                 THEN [sit_buckets::JSON] END) AS b,
+                     unnest(range(CASE WHEN json_valid(sit_buckets) AND json_type(sit_buckets) = 'ARRAY'
+                                       THEN json_array_length(sit_buckets)::BIGINT
+                                       WHEN json_valid(sit_buckets) AND json_type(sit_buckets) = 'OBJECT' THEN 1
+                                       ELSE 0 END)) AS i)
+            WHERE lower({_TRIM.format("b->>'Id'")}) = r.sit_id ORDER BY i DESC LIMIT 1) AS bucket_high
+    FROM r)
+  SELECT *, coalesce(risk_rating, 0) * match_count AS risk_weighted_count,
+         CASE WHEN bucket_high IS NOT NULL AND bucket_high <> 0 THEN bucket_high
+              WHEN coalesce(confidence, 0) >= 85 THEN match_count ELSE 0 END AS high_confidence_count
+  FROM s
+  WHERE name_source = 'unresolved'
+     OR {_NORM.format('sit_name')} NOT IN (SELECT {_NORM.format('sit_name')} FROM excluded_sits
+                                         WHERE sit_name IS NOT NULL)"""
+
+FACT_ACTIVITY_SIT_SQL = f"""
+SELECT record_identity, position, sit_key, match_count::BIGINT AS match_count, confidence::BIGINT AS confidence,
+       risk_rating, risk_weighted_count::BIGINT AS risk_weighted_count,
+       high_confidence_count::BIGINT AS high_confidence_count
+FROM ({_FACT})
+"""
+
+ACTIVITY_RISK_SQL = f"""
+WITH u AS ({DEDUP_ACTIVITIES_SQL}),
+r AS ({_RESOLVED}),
+g AS (SELECT record_identity, count(*) AS n,
+             sum(coalesce(risk_rating, 0) * coalesce({_INT_TEXT.format("item->>'Count'")}, 0)) AS total,
+             max(coalesce(risk_rating, 0)) AS mx
+      FROM r GROUP BY record_identity)
+SELECT u.record_identity, coalesce(g.n, 0)::BIGINT AS detection_count, coalesce(g.total, 0)::BIGINT AS risk_total,
+       coalesce(g.mx, 0)::BIGINT AS max_risk
+FROM u LEFT JOIN g ON g.record_identity = u.record_identity
+"""
