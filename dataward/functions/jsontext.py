@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dataward.functions.text import strip
+from dataward.functions.text import BOM, WHITE_SPACE, strip
 
 
 def _first_value(text: Column) -> Column:
@@ -34,7 +34,7 @@ def object_items(text: Column, decode_strings: bool = True) -> Column:
     items = (F.when(inner.startswith("["), F.from_json(inner, "array<string>"))
              .when(inner.startswith("{") & _first_value(inner).isNotNull(), F.array(inner)))
     items = F.coalesce(items, F.array().cast("array<string>"))
-    return F.filter(items, lambda x: strip(x).startswith("{"))
+    return F.filter(items, lambda x: F.ltrim(x, F.lit(WHITE_SPACE + BOM)).startswith("{"))
 
 
 def first_nonempty_object(text: Column) -> Column:

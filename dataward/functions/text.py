@@ -30,9 +30,18 @@ SERVICE_ACCOUNT_PATTERN = r"(?i)(^svc[_.-]|^service[_.-]|@.*\.onmicrosoft\.com$|
 GUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
 
 
+# White space as regular expressions' \s know it: space, tab, line feed, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+BOM = "\ufeff"
+
+
 def strip(col: Column) -> Column:
-    """Trim all white space (tabs and newlines too) and a leading BOM."""
-    return F.regexp_replace(col, r"^[\s\x{FEFF}]+|\s+$", "")
+    """Trim all white space (tabs and newlines too) and a leading BOM.
+
+    Character-set trims, not a regular expression: this runs on every text
+    field of every record, so it must stay cheap.
+    """
+    return F.rtrim(F.ltrim(col, F.lit(WHITE_SPACE + BOM)), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(col: Column) -> Column:

@@ -218,9 +218,8 @@ def policy_rule_key(policy_id: Column, rule_id: Column) -> Column:
                                                  F.coalesce(rule_id, F.lit(""))))
 
 
-def first_policy_rule_id(policy_match: Column) -> Column:
-    """Key of the first policy object that carries a policy id or a rule id."""
-    items = object_items(policy_match)
+def first_policy_rule_id(items: Column) -> Column:
+    """Key of the first policy object (of the decoded ``items``) that carries a policy id or a rule id."""
     with_ids = F.filter(items, lambda x: (F.coalesce(strip(F.get_json_object(x, "$.PolicyId")), F.lit("")) != "")
                         | (F.coalesce(strip(F.get_json_object(x, "$.RuleId")), F.lit("")) != ""))
     first = F.try_element_at(with_ids, F.lit(1))
@@ -231,17 +230,17 @@ def first_policy_rule_id(policy_match: Column) -> Column:
 def activity_columns(unique: DataFrame) -> DataFrame:
     """Unique activities with every derived column the star tables need."""
     email = email_object_col()
-    has_policy = has_policy_col()
     ts = parse_event_time(F.col("happened"))
     ud = user_domain_col()
     df = unique.withColumns({
         "happened_at": ts,
         "_email": email,
-        "has_policy": has_policy,
+        "_policy_items": object_items(F.col("policy_match")),
         "_sit_items": object_items(F.col("sit_data")),
         "user_address": F.upper(blank_to_null(F.col("user_principal"))),
         "user_domain": ud,
     })
+    df = df.withColumn("has_policy", F.size("_policy_items") > 0)
     df = df.withColumns({
         "date_key": date_key_of(F.col("happened_at")),
         "has_email": F.col("_email").isNotNull(),
@@ -255,7 +254,7 @@ def activity_columns(unique: DataFrame) -> DataFrame:
         "activity_key": F.lower(blank_to_null(F.col("activity"))),
         "folder_key": folder_key_col(F.col("file_path")),
         "file_key": F.lower(file_key_text(F.col("file_path"), F.col("item_name"))),
-        "policy_rule_id": first_policy_rule_id(F.col("policy_match")),
+        "policy_rule_id": first_policy_rule_id(F.col("_policy_items")),
     })
     return df.withColumns({
         "activity_id": surrogate_key("activity", F.col("record_identity")),

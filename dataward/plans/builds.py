@@ -15,7 +15,7 @@ from dataward.operators import activity as A
 from dataward.operators import content as C
 from dataward.operators import unified as U
 from dataward.operators.reference import risk_register_full
-from dataward.plans.context import star, tables
+from dataward.plans.context import fresh_star, tables
 from dataward.session import shared_work_dir
 
 STAR_TABLES = (
@@ -74,7 +74,7 @@ def star_warehouse_build(spark: SparkSession, root: str, out_dir: str | None = N
     t = tables(spark, root)
     _check_inputs(spark, t, REQUIRED_INPUTS)
     run = out_dir or shared_work_dir(spark, "star")
-    s = star(spark, root)
+    s = fresh_star(spark, root)
     s.materialize(f"{run}/staging")
     schemas = {}
     for name in STAR_TABLES:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dataward.operators import content as C
-from dataward.operators.reference import risk_register_full
 from dataward.plans.context import star, tables
 
 
 def model(spark: SparkSession, root: str) -> C.ContentModel:
+    """The content model of ``root``, using the export's shared cleaned register."""
     t = tables(spark, root)
-    return C.ContentModel(t.content_records, risk_register_full(t.risk_register), t.location_counts,
+    return C.ContentModel(t.content_records, star(spark, root).register_full, t.location_counts,
                           t.user_directory)
 
 
