@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dataward.functions.jsontext import object_items
+from dataward.functions.ranking import global_row_number
 from dataward.functions.text import blank_to_null, norm, strip
 from dataward.operators.detections import to_bigint
 
@@ -355,10 +356,10 @@ class ContentModel:
             F.coalesce(F.sum("files_with_sit"), F.lit(0)).cast("bigint").alias("files_with_sit"),
             F.coalesce(F.sum("risk_pressure"), F.lit(0)).cast("bigint").alias("risk_pressure"),
             F.coalesce(F.sum("high_confidence_matches"), F.lit(0)).cast("bigint").alias("high_confidence_matches"))
-        w = Window.orderBy(F.col("risk_pressure").desc(), "workload", "location", "top_folder")
-        return (g.withColumn("risk_density", F.when(F.col("files_with_sit") > 0,
-                                                   F.col("risk_pressure") / F.col("files_with_sit")))
-                .withColumn("cluster_rank", F.row_number().over(w)))
+        g = g.withColumn("risk_density", F.when(F.col("files_with_sit") > 0,
+                                                F.col("risk_pressure") / F.col("files_with_sit")))
+        order = [F.col("risk_pressure").desc(), F.col("workload"), F.col("location"), F.col("top_folder")]
+        return global_row_number(g, order, "cluster_rank")
 
     def exposure_flows(self) -> DataFrame:
         """Staged flows department->user->location and location->SIT->band, weighted by risk."""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dataward.functions.ranking import global_row_number
 from dataward.functions.text import strip
 
 TAG_KEY = ("tag_type", "tag_name", "workload")
@@ -204,19 +205,21 @@ def top_classifier_progress(tasks: DataFrame, top: int = 10) -> DataFrame:
         F.count_if(F.col("status") == "Failed").alias("failed"), F.count_if(~done).alias("pending"),
         F.coalesce(F.sum("original_expected_count"), F.lit(0)).cast("bigint").alias("total_files"),
         F.coalesce(F.sum(F.when(done, F.col("expected_count"))), F.lit(0)).cast("bigint").alias("completed_files"))
-    # one row per (classifier, workload): a dimension-sized table, ranked globally
-    w = Window.orderBy(F.col("total_files").desc(), "tag_name", "workload")
-    ranked = per.withColumn("_pos", F.row_number().over(w))
-    n_groups = F.count(F.lit(1)).over(Window.partitionBy())
-    ranked = ranked.withColumn("_n", n_groups)
-    head = ranked.where((F.col("_n") <= top) | (F.col("_pos") < top))
-    tail = (ranked.where((F.col("_n") > top) & (F.col("_pos") >= top))
-            .groupBy().agg(*[F.sum(c).cast("bigint").alias(c) for c in
-                             ("tasks", "completed", "failed", "pending", "total_files", "completed_files")])
-            .where(F.col("tasks").isNotNull())
-            .select(F.lit("(other)").alias("tag_name"), F.lit(None).cast("string").alias("workload"), "*",
-                    F.lit(top).alias("_pos")))
+    # one row per (classifier, workload), ranked without a single-partition window
+    ranked = global_row_number(per, [F.col("total_files").desc(), F.col("tag_name"), F.col("workload")], "_pos")
     cols = ["tag_name", "workload", "tasks", "completed", "failed", "pending", "total_files", "completed_files"]
+    measures = cols[2:]
+    head = ranked.where(F.col("_pos") < top)
+    # rows from rank ``top`` on: one row is kept as it is, more are folded into '(other)'
+    tail = ranked.where(F.col("_pos") >= top).agg(
+        F.count(F.lit(1)).alias("_n"), F.min_by(F.struct(*cols), "_pos").alias("_first"),
+        *[F.sum(c).cast("bigint").alias(c) for c in measures])
+    folded = F.col("_n") > 1
+    tail = tail.where(F.col("_n") > 0).select(
+        F.lit(top).alias("_pos"),
+        F.when(folded, F.lit("(other)")).otherwise(F.col("_first.tag_name")).alias("tag_name"),
+        F.when(folded, F.lit(None).cast("string")).otherwise(F.col("_first.workload")).alias("workload"),
+        *[F.when(folded, F.col(c)).otherwise(F.col(f"_first.{c}")).cast("bigint").alias(c) for c in measures])
     return (head.select(F.col("_pos").cast("int").alias("rank"), *cols)
             .unionByName(tail.select(F.col("_pos").cast("int").alias("rank"), *cols)))
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dataward.functions.ranking import global_row_number
 from dataward.functions.text import REMOVABLE_MEDIA_ACTIVITIES
 
 
@@ -265,10 +266,8 @@ def top_categories(s, attribute: str = "department", min_detections: int = 0) ->
            .agg(F.count(F.lit(1)).alias("detections"),
                 F.sum("risk_weighted_count").cast("bigint").alias("weighted_risk"))
            .where(F.col("detections") > min_detections))
-    # a global rank: the per-value table is small (one row per distinct attribute value)
-    from pyspark.sql import Window
-    w = Window.orderBy(F.col("weighted_risk").desc(), F.col("value"))
-    return per.withColumn("rank", F.dense_rank().over(w).cast("int"))
+    # values are unique per row, so the dense rank is the row number in this total order
+    return global_row_number(per, [F.col("weighted_risk").desc(), F.col("value")], "rank")
 
 
 def detection_timeline(s) -> DataFrame:
