@@ -106,3 +106,29 @@ def content_activity_overlap(spark: SparkSession, root: str) -> DataFrame:
     index = C.content_record_index(s.t.content_records)
     return C.content_activity_overlap(index, s.unique.select("record_identity", "file_path"),
                                       s.fact_activity_sit_full.select("record_identity"))
+
+
+# -- content report measures ----------------------------------------------------------
+
+def _measure(name: str):
+    from dataward.operators import content_measures as CM
+    measure = getattr(CM, name)
+
+    def job(spark: SparkSession, root: str, **params) -> DataFrame:
+        return measure(model(spark, root), **params)
+    job.__name__ = name
+    job.__doc__ = measure.__doc__
+    return job
+
+
+inventory_measures = _measure("inventory_measures")
+confidence_measures = _measure("confidence_measures")
+content_risk_measures = _measure("content_risk_measures")
+user_exposure = _measure("user_exposure")
+area_measures = _measure("area_measures")
+cluster_measures = _measure("cluster_measures")
+flow_measures = _measure("flow_measures")
+finding_measures = _measure("finding_measures")
+focus_edge_measures = _measure("focus_edge_measures")
+neighbourhood_measures = _measure("neighbourhood_measures")
+file_evidence = _measure("file_evidence")
