@@ -37,6 +37,14 @@ CHECKS = {
     "resolve_sit_names": (warehouse.resolve_sit_names, warehouse.RESOLVE_SIT_NAMES_SQL),
     "fact_activity_sit": (warehouse.fact_activity_sit, warehouse.FACT_ACTIVITY_SIT_SQL),
     "activity_risk": (warehouse.activity_risk, warehouse.ACTIVITY_RISK_SQL),
+    "directory_aliases": (warehouse.directory_aliases, warehouse.DIRECTORY_ALIASES_SQL),
+    "canonical_casing": (warehouse.canonical_casing, warehouse.CANONICAL_CASING_SQL),
+    "map_org_fields": (warehouse.map_org_fields, warehouse.MAP_ORG_FIELDS_SQL),
+    "enrich_users": (warehouse.enrich_users, warehouse.ENRICH_USERS_SQL),
+    "agg_department_sit_day": (warehouse.agg_department_sit_day, warehouse.AGG_DEPARTMENT_SIT_DAY_SQL),
+    "agg_user_sit_day": (warehouse.agg_user_sit_day, warehouse.AGG_USER_SIT_DAY_SQL),
+    "agg_activity_type_sit_day": (warehouse.agg_activity_type_sit_day, warehouse.AGG_ACTIVITY_TYPE_SIT_DAY_SQL),
+    "agg_location_sit_day": (warehouse.agg_location_sit_day, warehouse.AGG_LOCATION_SIT_DAY_SQL),
 }
 
 ORACLES: dict[str, str] = {name: sql for name, (_, sql) in CHECKS.items()}

@@ -436,3 +436,104 @@ SELECT u.record_identity, coalesce(g.n, 0)::BIGINT AS detection_count, coalesce(
        coalesce(g.mx, 0)::BIGINT AS max_risk
 FROM u LEFT JOIN g ON g.record_identity = u.record_identity
 """
+
+
+def _key(namespace: str, expr: str) -> str:
+    """Surrogate key in SQL: first 8 bytes of SHA-1 of 'namespace:value', top bit cleared, 0 -> 1."""
+    return (f"CASE WHEN ({expr}) IS NOT NULL THEN greatest((('0x' || substr(sha1('{namespace}:' || ({expr})), 1, 16))"
+            f"::UBIGINT & 9223372036854775807)::BIGINT, 1) END")
+
+
+# Directory rows with their primary key (UPN, else mail), the winning row per key (the
+# last), and mail aliases with the fields of the row that claimed them first.
+_DIRECTORY = f"""
+  WITH d AS (
+    SELECT *, coalesce(nullif(upper({_TRIM.format('user_principal_name')}), ''),
+                       nullif(upper({_TRIM.format('mail')}), '')) AS pkey,
+           nullif(upper({_TRIM.format('mail')}), '') AS m
+    FROM user_directory),
+  prim AS (SELECT * FROM d WHERE pkey IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY pkey ORDER BY row_no DESC) = 1),
+  alias AS (SELECT * FROM d
+            WHERE pkey IS NOT NULL AND m IS NOT NULL AND m NOT IN (SELECT pkey FROM prim)
+            QUALIFY row_number() OVER (PARTITION BY m ORDER BY row_no) = 1)
+  SELECT pkey AS address, pkey AS primary_address, false AS is_alias, department, display_name, on_premises_dn,
+         row_no FROM prim
+  UNION ALL
+  SELECT m, pkey, true, department, display_name, on_premises_dn, row_no FROM alias"""
+
+DIRECTORY_ALIASES_SQL = f"SELECT * FROM ({_DIRECTORY})"
+
+_CANONICAL = f"""
+  WITH p AS (SELECT {_TRIM.format('department')} AS dep, row_no FROM ({_DIRECTORY})
+             WHERE NOT is_alias AND coalesce({_TRIM.format('department')}, '') <> ''),
+  s AS (SELECT lower(dep) AS department_lower, dep, count(*) AS n, min(row_no) AS first_row FROM p GROUP BY ALL)
+  SELECT department_lower, dep AS canonical, sum(n) OVER (PARTITION BY department_lower) AS n_rows FROM s
+  QUALIFY row_number() OVER (PARTITION BY department_lower ORDER BY n DESC, first_row) = 1"""
+
+CANONICAL_CASING_SQL = f"SELECT department_lower, canonical, n_rows::BIGINT AS n_rows FROM ({_CANONICAL})"
+
+# Organisational fields per primary address: canonical department, division from the OU
+# before the first 'Divisions' OU, leaver and shared-account flags.
+_ORG = f"""
+  WITH p AS (SELECT * FROM ({_DIRECTORY}) WHERE NOT is_alias),
+  o AS (SELECT p.*, list_transform(list_filter(
+            string_split(replace(coalesce(on_premises_dn, ''), '\\,', chr(1)), ','),
+            lambda x: upper(ltrim(x)) LIKE 'OU=%'),
+          lambda x: replace(trim(substr(ltrim(x), 4)), chr(1), '\\,')) AS ous FROM p),
+  l AS (SELECT o.*, list_transform(ous, lambda x: lower(x)) AS low FROM o)
+  SELECT l.address, coalesce(c.canonical, 'Unmapped') AS department,
+         coalesce(CASE WHEN list_position(low, 'divisions') > 1 THEN ous[list_position(low, 'divisions') - 1] END,
+                  'Unknown') AS division,
+         list_contains(low, 'leavers') AS is_leaver,
+         list_contains(low, 'shared mailboxes') OR list_contains(low, 'service accounts') AS is_generic
+  FROM l LEFT JOIN ({_CANONICAL}) c ON c.department_lower = lower({_TRIM.format('l.department')})"""
+
+MAP_ORG_FIELDS_SQL = f"SELECT * FROM ({_ORG})"
+
+_ENRICH = f"""
+  WITH u AS ({DEDUP_ACTIVITIES_SQL}),
+  a AS (SELECT u.record_identity, nullif(upper({_TRIM.format('x.user_principal')}), '') AS address
+        FROM u JOIN activity_records x ON x.page_path = u.page_path AND x.page_offset = u.page_offset),
+  j AS (SELECT a.record_identity, a.address, coalesce(o.department, 'Unmapped') AS department,
+               coalesce(o.division, 'Unknown') AS division
+        FROM a LEFT JOIN ({_DIRECTORY}) d ON d.address = a.address
+        LEFT JOIN ({_ORG}) o ON o.address = d.primary_address)
+  SELECT *, {_key('department', "lower(department) || '|' || lower(division) || '|'")} AS department_id FROM j"""
+
+ENRICH_USERS_SQL = f"SELECT record_identity, address, department, division, department_id FROM ({_ENRICH})"
+
+# Each unique activity's keys as the star facts carry them.
+_ACTIVITY_KEYS = f"""
+  WITH u AS ({DEDUP_ACTIVITIES_SQL}),
+  e AS ({_EVENT_TIME}),
+  c AS ({CLASSIFY_ACTIVITIES_SQL}),
+  en AS ({_ENRICH})
+  SELECT u.record_identity, (year(e.ts) * 10000 + month(e.ts) * 100 + day(e.ts))::BIGINT AS date_key,
+         {_key('workload', "nullif(lower(" + _TRIM.format('e.workload') + "), '')")} AS workload_id,
+         {_key('activity_type', "nullif(lower(" + _TRIM.format('e.activity') + "), '') || '|' || lower(c.activity_group)")}
+           AS activity_type_id,
+         {_key('user', 'en.address')} AS user_id, en.department_id,
+         {_key('location', "lower(nullif(regexp_extract(e.file_path, '^(.*)[/\\\\][^/\\\\]*$', 1), ''))")} AS location_id
+  FROM u JOIN e ON e.page_path = u.page_path AND e.page_offset = u.page_offset
+  JOIN c ON c.record_identity = u.record_identity JOIN en ON en.record_identity = u.record_identity"""
+
+_ROLLUP_METRICS = """count(*) AS activity_count, sum(f.match_count)::BIGINT AS match_count,
+       sum(f.risk_weighted_count)::BIGINT AS risk_weighted_count,
+       sum(f.high_confidence_count)::BIGINT AS high_confidence_count"""
+
+
+def _rollup_sql(extra: str, where: str = "true") -> str:
+    keys = "k.date_key, f.sit_key, k.workload_id, k.activity_type_id" + (", " + extra if extra else "")
+    return f"""
+SELECT {keys}, {_ROLLUP_METRICS}
+FROM ({_FACT}) f JOIN ({_ACTIVITY_KEYS}) k ON k.record_identity = f.record_identity
+WHERE {where}
+GROUP BY {keys}
+"""
+
+
+AGG_DEPARTMENT_SIT_DAY_SQL = _rollup_sql("k.department_id")
+AGG_USER_SIT_DAY_SQL = _rollup_sql("k.user_id, k.department_id", "k.user_id IS NOT NULL")
+AGG_ACTIVITY_TYPE_SIT_DAY_SQL = _rollup_sql("")
+AGG_LOCATION_SIT_DAY_SQL = _rollup_sql("k.location_id", "k.location_id IS NOT NULL")
