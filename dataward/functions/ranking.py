@@ -31,3 +31,19 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
     return (local.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_part", "_local", "_offset"))
+
+
+def row_number_within(df: DataFrame, groups: list[str], order: list[Column], name: str = "rank",
+                      partitions: int | None = None) -> DataFrame:
+    """``df`` with ``name``: the 1-based position of each row within its ``groups`` in ``order``.
+
+    For a few large groups (a window partitioned by them would put each group
+    in one task): rows are numbered in the total order (groups, order) across
+    all partitions, and each group's first position is subtracted.
+    """
+    numbered = global_row_number(df, [*[F.col(g) for g in groups], *order], "_global", partitions)
+    starts = numbered.groupBy(*groups).agg(F.min("_global").alias("_start"))
+    cond = [numbered[g].eqNullSafe(starts[g]) for g in groups]
+    return (numbered.join(starts, cond).select(numbered["*"], "_start")
+            .withColumn(name, (F.col("_global") - F.col("_start") + 1).cast("int"))
+            .drop("_global", "_start"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dataward.functions.jsontext import object_items
-from dataward.functions.ranking import global_row_number
+from dataward.functions.ranking import global_row_number, row_number_within
 from dataward.functions.text import blank_to_null, norm, strip
 from dataward.operators.detections import to_bigint
 
@@ -164,6 +164,22 @@ class ContentModel:
         self.counts = counts
         self.directory = directory
 
+    # Intermediates every report table derives from; ``materialize`` stages them.
+    STAGED = ("file_sit_tags", "labels", "file_areas", "file_user_bridge", "exposure_edges")
+
+    def materialize(self, folder: str) -> None:
+        """Write the shared intermediates once and read every later table from them.
+
+        Staging them as Parquet in the run folder cuts the lineage, so the 13
+        content tables do not each recompute the file tags, areas and edges,
+        and a lost executor recomputes from the staged files.
+        """
+        spark = self.content.sparkSession
+        for name in self.STAGED:
+            getattr(self, name)().write.mode("errorifexists").parquet(f"{folder}/{name}")
+            staged = spark.read.parquet(f"{folder}/{name}")
+            setattr(self, name, lambda staged=staged: staged)
+
     def detections(self) -> DataFrame:
         return content_sit_detections(self.content.drop("doc_id"))
 
@@ -322,8 +338,8 @@ class ContentModel:
     def exposure_graph(self, top_k: int = 25) -> DataFrame:
         """Edges with both directions' adjacency rank and a focus flag for the top ``top_k`` per type."""
         e = self.exposure_edges()
-        w = Window.partitionBy("edge_type").orderBy(F.col("weight").desc(), "source", "target")
-        return e.withColumn("rank_in_type", F.row_number().over(w)) \
+        order = [F.col("weight").desc(), F.col("source"), F.col("target")]
+        return row_number_within(e, ["edge_type"], order, "rank_in_type") \
             .withColumn("is_focus", F.col("rank_in_type") <= top_k)
 
     def graph_nodes(self) -> DataFrame:
@@ -380,8 +396,8 @@ class ContentModel:
                .unionByName(stage("user_location", "user_location", "user", "location"))
                .unionByName(stage("sensitivity", "location_sit", "location", "tag_name"))
                .unionByName(stage("sensitivity", "sit_band", "tag_name", "risk_band")))
-        w = Window.partitionBy("flow", "stage").orderBy(F.col("weight").desc(), "source", "target")
-        return out.withColumn("rank_in_stage", F.row_number().over(w))
+        order = [F.col("weight").desc(), F.col("source"), F.col("target")]
+        return row_number_within(out, ["flow", "stage"], order, "rank_in_stage")
 
     def executive_findings(self, k: int = 10) -> DataFrame:
         """Top ``k`` riskiest areas, locations with unlabelled critical files, unrated SITs by volume."""

@@ -134,6 +134,7 @@ def content_model_build(spark: SparkSession, root: str, out_dir: str | None = No
     _check_inputs(spark, t, ("content_records", "location_counts", "risk_register", "user_directory"))
     run = out_dir or shared_work_dir(spark, "content")
     m = C.ContentModel(t.content_records, risk_register_full(t.risk_register), t.location_counts, t.user_directory)
+    m.materialize(f"{run}/staging")
     for name in CONTENT_TABLES:
         getattr(m, name)().write.mode("errorifexists").parquet(f"{run}/{name}")
     return _counts(spark, run, CONTENT_TABLES)

@@ -23,3 +23,16 @@ def test_matches_single_window(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "value string, score int")
     assert global_row_number(df, [F.col("score")]).count() == 0
+
+
+def test_within_groups_matches_partitioned_window(spark):
+    from dataward.functions.ranking import row_number_within
+    rnd = random.Random(5)
+    # invented rows in three groups of very different sizes, with tied weights
+    rows = [(g, f"n{i:05d}", rnd.randint(0, 9)) for g, n in (("a", 2000), ("b", 30), ("c", 1)) for i in range(n)]
+    df = spark.createDataFrame(rows, "grp string, name string, weight int")
+    order = [F.col("weight").desc(), F.col("name")]
+    got = {(r["grp"], r["name"]): r["rank"] for r in row_number_within(df, ["grp"], order, partitions=5).collect()}
+    w = Window.partitionBy("grp").orderBy(*order)
+    want = {(r["grp"], r["name"]): r["rank"] for r in df.withColumn("rank", F.row_number().over(w)).collect()}
+    assert got == want
