@@ -2,9 +2,14 @@
 
 ``Window.orderBy`` with no partitioning moves every row into one task.  Here
 rows are range-partitioned by the sort key (Spark samples the key to pick
-boundaries), numbered within each partition, and shifted by the sizes of the
-partitions before them; the size table has one row per partition, so only it
-is broadcast.
+boundaries), sorted and numbered within each partition, and shifted by the
+sizes of the partitions before them; the size table has one row per
+partition, so only it is broadcast.
+
+The range boundaries come from a sample, and a shuffled input has no fixed
+row order, so two evaluations could split rows differently.  The numbered
+rows are therefore checkpointed (written to the session's checkpoint folder)
+once, and both the sizes and the final ranks are read from that one copy.
 """
 
 from __future__ import annotations
@@ -12,6 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dataward.session import ensure_checkpointing
+
+_INDEX_BITS = 33  # monotonically_increasing_id: partition index above bit 33, row index below
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
                       partitions: int | None = None) -> DataFrame:
@@ -20,15 +29,20 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
     ``order`` should be a total order (ties broken by a unique column) so the
     numbering is deterministic.
     """
+    ensure_checkpointing(df.sparkSession)
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-              .withColumn("_part", F.spark_partition_id()))
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = local.groupBy("_part").agg(F.max("_local").alias("_size"))
+    mid = F.monotonically_increasing_id()
+    numbered = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                .withColumn("_mid", mid)
+                .withColumns({"_part": F.shiftright(F.col("_mid"), _INDEX_BITS),
+                              "_local": (F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1)) + 1)})
+                .drop("_mid")
+                .checkpoint(eager=True))
+    sizes = numbered.groupBy("_part").agg(F.max("_local").alias("_size"))
     # running total over one row per partition: a table bounded by the partition count
     offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size"))
                            .alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_part")
+    return (numbered.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_part", "_local", "_offset"))
 

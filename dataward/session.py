@@ -76,3 +76,20 @@ def shared_work_dir(spark: SparkSession, job: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running " + job)
         base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="dataward-"))
     return f"{base.rstrip('/')}/dataward/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpointing(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` usable and return its folder.
+
+    The cluster's ``spark.checkpoint.dir`` (shared storage) is used as it is;
+    only a local-mode session without it gets a new folder of its own.
+    """
+    current = checkpoint_dir(spark)
+    if current:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(current)
+        return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+    import tempfile
+    return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="dataward-"))

@@ -43,3 +43,15 @@ def test_confidence_matches_sum_detections(spark, raw):
     got = content.confidence_measures(spark, root).agg({"confidence_matches": "sum"}).first()[0]
     want = content.content_sit_detections(spark, root).agg({"total": "sum"}).first()[0]
     assert got == want
+
+
+def test_exposure_graph_ranks_match_partitioned_window(spark, data_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    m = content.model(spark, os.path.join(data_dir, "odd"))
+    g = m.exposure_graph()
+    w = Window.partitionBy("edge_type").orderBy(F.col("weight").desc(), "source", "target")
+    ref = m.exposure_edges().withColumn("want", F.row_number().over(w))
+    joined = g.join(ref.select("edge_type", "source", "target", "want"), ["edge_type", "source", "target"])
+    assert joined.count() == g.count()
+    assert joined.where("want != rank_in_type").count() == 0

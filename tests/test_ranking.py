@@ -36,3 +36,18 @@ def test_within_groups_matches_partitioned_window(spark):
     w = Window.partitionBy("grp").orderBy(*order)
     want = {(r["grp"], r["name"]): r["rank"] for r in df.withColumn("rank", F.row_number().over(w)).collect()}
     assert got == want
+
+
+def test_shuffled_input_is_numbered_consistently(spark):
+    """Input straight out of an aggregation has no fixed row order; ranks must still be exact."""
+    from dataward.functions.ranking import row_number_within
+    rnd = random.Random(11)
+    # invented rows, aggregated so the ranking reads shuffle output
+    rows = [(f"g{rnd.randint(0, 2)}", f"n{rnd.randint(0, 4000):05d}", rnd.randint(0, 20)) for _ in range(20000)]
+    df = (spark.createDataFrame(rows, "grp string, name string, weight int")
+          .groupBy("grp", "name").agg(F.sum("weight").alias("weight")))
+    order = [F.col("weight").desc(), F.col("name")]
+    got = {(r["grp"], r["name"]): r["rank"] for r in row_number_within(df, ["grp"], order, partitions=9).collect()}
+    w = Window.partitionBy("grp").orderBy(*order)
+    want = {(r["grp"], r["name"]): r["rank"] for r in df.withColumn("rank", F.row_number().over(w)).collect()}
+    assert got == want
