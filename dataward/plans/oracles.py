@@ -8,7 +8,7 @@ and compare the rows.
 
 from __future__ import annotations
 
-from dataward.plans import ledgers, warehouse
+from dataward.plans import ledgers, reports, warehouse
 
 # query name -> (job taking (spark, root), reference SQL)
 CHECKS = {
@@ -45,6 +45,10 @@ CHECKS = {
     "agg_user_sit_day": (warehouse.agg_user_sit_day, warehouse.AGG_USER_SIT_DAY_SQL),
     "agg_activity_type_sit_day": (warehouse.agg_activity_type_sit_day, warehouse.AGG_ACTIVITY_TYPE_SIT_DAY_SQL),
     "agg_location_sit_day": (warehouse.agg_location_sit_day, warehouse.AGG_LOCATION_SIT_DAY_SQL),
+    "dim_date": (warehouse.dim_date, warehouse.DIM_DATE_SQL),
+    "dim_source_page": (warehouse.dim_source_page, warehouse.DIM_SOURCE_PAGE_SQL),
+    "dim_location": (warehouse.dim_location, warehouse.DIM_LOCATION_SQL),
+    "workload_counts": (reports.workload_counts, warehouse.WORKLOAD_COUNTS_SQL),
 }
 
 ORACLES: dict[str, str] = {name: sql for name, (_, sql) in CHECKS.items()}

@@ -537,3 +537,49 @@ AGG_DEPARTMENT_SIT_DAY_SQL = _rollup_sql("k.department_id")
 AGG_USER_SIT_DAY_SQL = _rollup_sql("k.user_id, k.department_id", "k.user_id IS NOT NULL")
 AGG_ACTIVITY_TYPE_SIT_DAY_SQL = _rollup_sql("")
 AGG_LOCATION_SIT_DAY_SQL = _rollup_sql("k.location_id", "k.location_id IS NOT NULL")
+
+DIM_DATE_SQL = f"""
+WITH u AS ({DEDUP_ACTIVITIES_SQL}),
+t AS (SELECT e.ts::DATE AS d FROM u JOIN ({_EVENT_TIME}) e ON e.page_path = u.page_path AND e.page_offset = u.page_offset
+      WHERE e.ts IS NOT NULL),
+days AS (SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE AS date FROM t)
+SELECT (year(date) * 10000 + month(date) * 100 + day(date))::BIGINT AS date_key, date,
+       year(date)::INTEGER AS year, month(date)::INTEGER AS month, monthname(date) AS month_name,
+       day(date)::INTEGER AS day, dayname(date) AS day_name, quarter(date)::INTEGER AS quarter,
+       weekofyear(date)::INTEGER AS iso_week, (isodow(date) - 1)::INTEGER AS weekday,
+       isodow(date) >= 6 AS is_weekend
+FROM days
+"""
+
+DIM_SOURCE_PAGE_SQL = f"""
+SELECT {_key('page', 'lower(m.page_path)')} AS page_id, m.page_path, m.day_folder, m.status,
+       coalesce(r.n, 0)::BIGINT AS record_count
+FROM page_manifest m
+LEFT JOIN (SELECT page_path, count(*) AS n FROM activity_records GROUP BY page_path) r ON r.page_path = m.page_path
+"""
+
+_FOLDER = "nullif(regexp_extract(x.file_path, '^(.*)[/\\\\][^/\\\\]*$', 1), '')"
+
+DIM_LOCATION_SQL = f"""
+WITH u AS ({DEDUP_ACTIVITIES_SQL}),
+f AS (SELECT {_FOLDER} AS folder, u.page_path, u.page_offset
+      FROM u JOIN activity_records x ON x.page_path = u.page_path AND x.page_offset = u.page_offset),
+s AS (SELECT lower(folder) AS k, folder, min((page_path, page_offset)) AS first_seen FROM f
+      WHERE folder IS NOT NULL GROUP BY lower(folder), folder),
+w AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY k ORDER BY first_seen DESC) = 1),
+seg AS (SELECT *, list_filter(regexp_split_to_array(folder, '[/\\\\]'), lambda x: x <> '') AS parts FROM w)
+SELECT {_key('location', 'k')} AS location_id, folder AS folder_path, parts[-1] AS leaf,
+       len(parts)::INTEGER AS depth
+FROM seg
+"""
+
+WORKLOAD_COUNTS_SQL = f"""
+WITH u AS ({DEDUP_ACTIVITIES_SQL}),
+w AS (SELECT lower({_TRIM.format('x.workload')}) AS wk
+      FROM u JOIN activity_records x ON x.page_path = u.page_path AND x.page_offset = u.page_offset)
+SELECT count(*) FILTER (WHERE wk = 'endpoint devices') AS endpoint_activities,
+       count(*) FILTER (WHERE wk = 'exchange') AS exchange_activities,
+       count(*) FILTER (WHERE wk = 'sharepoint') AS sharepoint_activities,
+       count(*) FILTER (WHERE wk = 'microsoftteams') AS teams_activities
+FROM w
+"""
