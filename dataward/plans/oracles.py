@@ -49,6 +49,8 @@ CHECKS = {
     "dim_source_page": (warehouse.dim_source_page, warehouse.DIM_SOURCE_PAGE_SQL),
     "dim_location": (warehouse.dim_location, warehouse.DIM_LOCATION_SQL),
     "workload_counts": (reports.workload_counts, warehouse.WORKLOAD_COUNTS_SQL),
+    "division_risk_summary": (reports.division_risk_summary, warehouse.DIVISION_RISK_SUMMARY_SQL),
+    "detection_measures": (reports.detection_measures, warehouse.DETECTION_MEASURES_SQL),
 }
 
 ORACLES: dict[str, str] = {name: sql for name, (_, sql) in CHECKS.items()}

@@ -583,3 +583,30 @@ SELECT count(*) FILTER (WHERE wk = 'endpoint devices') AS endpoint_activities,
        count(*) FILTER (WHERE wk = 'microsoftteams') AS teams_activities
 FROM w
 """
+
+# The band of each fact row's SIT: its register row's band, else (observed only) Unrated.
+_FACT_BANDS = f"""
+  SELECT f.*, coalesce(r.risk_band, 'Unrated') AS band
+  FROM ({_FACT}) f
+  LEFT JOIN (SELECT sit_key, CASE WHEN risk_rating IS NULL THEN 'Unrated' WHEN risk_rating >= 9 THEN 'Critical'
+                                  WHEN risk_rating >= 7 THEN 'High' WHEN risk_rating >= 4 THEN 'Medium'
+                                  ELSE 'Low' END AS risk_band
+             FROM ({_REGISTER})) r ON r.sit_key = f.sit_key"""
+
+DIVISION_RISK_SUMMARY_SQL = f"""
+SELECT e.division, f.band AS risk_band, sum(f.match_count)::BIGINT AS matches,
+       sum(f.risk_weighted_count)::BIGINT AS weighted_risk,
+       CASE WHEN sum(f.match_count) <> 0 THEN sum(f.high_confidence_count) / sum(f.match_count) END
+         AS high_confidence_share
+FROM ({_FACT_BANDS}) f JOIN ({_ENRICH}) e ON e.record_identity = f.record_identity
+GROUP BY e.division, f.band
+"""
+
+DETECTION_MEASURES_SQL = f"""
+SELECT sit_key, count(DISTINCT record_identity) AS activities_by_sit, count(*) AS total_sit_detections,
+       sum(match_count)::BIGINT AS total_sit_instance_count, avg(confidence) AS avg_confidence,
+       count(*) FILTER (WHERE confidence >= 85) AS high_confidence_detections,
+       CASE WHEN sum(match_count) <> 0 THEN sum(high_confidence_count) / sum(match_count) END
+         AS high_confidence_pct
+FROM ({_FACT}) GROUP BY sit_key
+"""
