@@ -132,3 +132,23 @@ finding_measures = _measure("finding_measures")
 focus_edge_measures = _measure("focus_edge_measures")
 neighbourhood_measures = _measure("neighbourhood_measures")
 file_evidence = _measure("file_evidence")
+
+
+# -- content dimensions and facts ------------------------------------------------------
+
+def _dim(name: str):
+    from dataward.operators import content_dims as CD
+    build = getattr(CD, name)
+
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        return build(model(spark, root))
+    job.__name__ = name
+    job.__doc__ = build.__doc__
+    return job
+
+
+content_files = _dim("content_files")
+content_locations = _dim("content_locations")
+location_sit_facts = _dim("location_sit_facts")
+area_sit_facts = _dim("area_sit_facts")
+area_facts = _dim("area_facts")

@@ -55,3 +55,43 @@ def test_exposure_graph_ranks_match_partitioned_window(spark, data_dir):
     joined = g.join(ref.select("edge_type", "source", "target", "want"), ["edge_type", "source", "target"])
     assert joined.count() == g.count()
     assert joined.where("want != rank_in_type").count() == 0
+
+
+def test_content_files_one_row_per_document(spark, raw):
+    root, c, _ = raw
+    got = content.content_files(spark, root).toPandas()
+    assert got.doc_id.is_unique
+    assert set(got.doc_id) == set(c.doc_id)
+    ok = got.relative_path.notna()
+    assert (got.loc[ok, "depth"] == got.loc[ok, "relative_path"].str.count("/")).all()
+
+
+def test_content_locations_count_files(spark, raw):
+    root, c, _ = raw
+    got = content.content_locations(spark, root).toPandas()
+    want = c.groupby(["location", "workload"], dropna=False)["doc_id"].nunique()
+    assert len(got) == len(want)
+    for r in got.itertuples():
+        if r.location is not None and r.workload is not None:
+            assert want[(r.location, r.workload)] == r.files
+
+
+def test_location_sit_facts_sum_to_the_ledger(spark, raw):
+    root, _, counts = raw
+    got = content.location_sit_facts(spark, root).toPandas()
+    assert not got.duplicated(["location", "workload", "tag_name"]).any()
+    ledger = counts[~counts.location.isin(["ERROR", "NONE", "_FILECOUNT"]) & (counts.item_count > 0)
+                    & (counts.tag_type == "SensitiveInformationType")]
+    assert got.aggregate_items.sum() == ledger.item_count.sum()
+
+
+def test_area_facts_agree_with_area_sit_facts(spark, raw):
+    root, _, _ = raw
+    per_sit = content.area_sit_facts(spark, root).toPandas()
+    per_area = content.area_facts(spark, root).toPandas().set_index("area")
+    assert per_area.index.is_unique
+    sums = per_sit.groupby("area")[["pairs", "risk_score"]].sum()
+    assert (per_area.loc[sums.index, "pairs"] == sums.pairs).all()
+    assert (per_area.loc[sums.index, "risk_score"] == sums.risk_score).all()
+    bands = per_area[[c for c in per_area.columns if c.endswith("_pairs")]].sum(axis=1)
+    assert (bands == per_area.pairs).all()
