@@ -170,7 +170,7 @@ class ContentModel:
     def materialize(self, folder: str) -> None:
         """Write the shared intermediates once and read every later table from them.
 
-        Staging them as Parquet in the run folder cuts the lineage, so the 13
+        Staging them as Parquet in the run folder cuts the lineage, so the 18
         content tables do not each recompute the file tags, areas and edges,
         and a lost executor recomputes from the staged files.
         """

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dataward.functions.timeparse import parse_event_time
 from dataward.operators import activity as A
 from dataward.operators import content as C
+from dataward.operators import content_dims as CD
 from dataward.operators import unified as U
 from dataward.operators.reference import risk_register_full
 from dataward.plans.context import fresh_star, tables
@@ -126,6 +127,7 @@ def unified_conversion(spark: SparkSession, root: str, out_dir: str | None = Non
 CONTENT_TABLES = ("file_sit_tags", "content_areas", "file_user_bridge", "label_coverage", "sit_exposure",
                   "location_exposure", "area_hotspots", "exposure_graph", "graph_nodes", "graph_adjacency",
                   "area_clusters", "exposure_flows", "executive_findings")
+CONTENT_DIMS = ("content_files", "content_locations", "location_sit_facts", "area_sit_facts", "area_facts")
 
 
 def content_model_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -137,4 +139,6 @@ def content_model_build(spark: SparkSession, root: str, out_dir: str | None = No
     m.materialize(f"{run}/staging")
     for name in CONTENT_TABLES:
         getattr(m, name)().write.mode("errorifexists").parquet(f"{run}/{name}")
-    return _counts(spark, run, CONTENT_TABLES)
+    for name in CONTENT_DIMS:
+        getattr(CD, name)(m).write.mode("errorifexists").parquet(f"{run}/{name}")
+    return _counts(spark, run, CONTENT_TABLES + CONTENT_DIMS)
