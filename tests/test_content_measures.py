@@ -95,3 +95,13 @@ def test_area_facts_agree_with_area_sit_facts(spark, raw):
     assert (per_area.loc[sums.index, "risk_score"] == sums.risk_score).all()
     bands = per_area[[c for c in per_area.columns if c.endswith("_pairs")]].sum(axis=1)
     assert (bands == per_area.pairs).all()
+
+
+def test_content_build_writes_every_table(spark, data_dir, tmp_path):
+    from dataward.plans import builds
+    root = os.path.join(data_dir, "odd")
+    written = builds.content_model_build(spark, root, str(tmp_path / "content"))
+    counts = {r.table_name: r.row_count for r in written.collect()}
+    assert set(counts) == set(builds.CONTENT_TABLES + builds.CONTENT_DIMS)
+    for name in ("content_files", "location_sit_facts", "area_facts", "sit_exposure"):
+        assert counts[name] == getattr(content, name)(spark, root).count()
