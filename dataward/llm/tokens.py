@@ -15,23 +15,22 @@ import pyarrow as pa
 from dataward.llm.words import text_slices
 
 END_ID = 1
-CACHE_WORDS = 600_000
-SLICE_BYTES = 4 << 20
+CACHE_WORDS = 1_200_000
+SLICE_BYTES = 1 << 19
 
-# marks that may end a word; the tokenizer keeps them apart from the letters before
-_MARKS = (b"", b".", b",", b"|", b";", b":", b"!", b"?")
+# marks that may end a word; the tokenizer keeps a run of them apart from the letters before
+_MARKS = b".,|;:!?*#$%&)\"-"
 
 
 def _stem(word: bytes) -> tuple[bytes, bytes] | None:
-    """The lower-case letters and the mark that make up a plain Latin word; None for any other word."""
-    mark = word[-1:] if word[-1:] in _MARKS else b""
-    letters = word[:-1] if mark else word
+    """The lower-case letters and the closing marks that make up a plain Latin word; None for any other word."""
+    letters = word.rstrip(_MARKS)
     if letters.isalpha():
-        return letters.lower(), mark
+        return letters.lower(), word[len(letters):]
     if letters.isascii():
         return None
     text = letters.decode()
-    return (text.lower().encode(), mark) if text.isalpha() and max(text) <= "ÿ" else None
+    return (text.lower().encode(), word[len(letters):]) if text.isalpha() and max(text) <= "ÿ" else None
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -74,7 +73,7 @@ class TokenEncoder:
         new = {x[0] for x in stems.values() if x and x[0] not in cache}
         self._learn_letters([x for x in new if x.isascii()], self._letters)
         self._learn_letters([x for x in new if not x.isascii()], self._whole)
-        for mark in _MARKS:
+        for mark in {x[1] for x in stems.values() if x and x[1] not in cache}:
             cache[mark] = self._one(mark)
         for word, found in stems.items():
             cache[word] = cache[found[0]] + cache[found[1]] if found else self._one(word)
