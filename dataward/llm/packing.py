@@ -37,6 +37,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, shard_
     A null or empty text is one end id.  Repeated rows are packed repeatedly, rows
     without an id like all others.  Each id lies in exactly one piece.
     """
+    draws = [(mix(np.arange(1 << 16, dtype=np.uint64) + np.uint64(k << 32)) >> np.uint64(1)).astype(np.int64)
+             for k in (1, 2)]
+
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = encoder(tokenizer).encode(batch["text"])
@@ -44,8 +47,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, shard_
             sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
             firsts = np.cumsum(sizes) - sizes
             # texts with much the same vocabulary mostly have the same smallest hashes
-            kin = [np.minimum.reduceat(mix(every + np.uint64(salt << 32)), firsts).astype(np.int64) if len(ids)
-                   else firsts for salt in (1, 2)]
+            kin = [np.minimum.reduceat(draw[every], firsts) if len(ids) else firsts for draw in draws]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([x.astype(np.uint16).tobytes() for x in np.split(every, firsts[1:])]
                                            if len(ids) else [], pa.binary()), *map(pa.array, kin)],

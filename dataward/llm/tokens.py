@@ -62,7 +62,7 @@ class TokenEncoder:
                 cache.clear()
             part = texts.slice(start, stop - start).cast(pa.binary()).to_pylist()
             split = [x.split() if x else [] for x in part]
-            self._learn({w for words in split for w in words if w not in cache})
+            self._learn(set().union(*split).difference(cache))
             found += [b"".join(map(cache.__getitem__, words)) + end for words in split]
         return found
 
