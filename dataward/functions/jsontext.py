@@ -31,7 +31,10 @@ def object_items(text: Column, decode_strings: bool = True) -> Column:
     t = strip(text)
     quoted = t.startswith('"')
     inner = F.when(quoted, strip(_first_value(t)) if decode_strings else F.lit(None)).otherwise(t)
-    items = (F.when(inner.startswith("["), F.from_json(inner, "array<string>"))
+    # a text item that looks like an object: only typed values tell it from an object
+    typed = F.filter(F.from_json(inner, "array<variant>"), lambda x: F.schema_of_variant(x).startswith("OBJECT"))
+    items = (F.when(inner.startswith("[") & inner.rlike(r'[\[,]\s*"\s*\{'), F.transform(typed, lambda x: F.to_json(x)))
+             .when(inner.startswith("["), F.from_json(inner, "array<string>"))
              .when(inner.startswith("{") & _first_value(inner).isNotNull(), F.array(inner)))
     items = F.coalesce(items, F.array().cast("array<string>"))
     return F.filter(items, lambda x: F.ltrim(x, F.lit(WHITE_SPACE + BOM)).startswith("{"))

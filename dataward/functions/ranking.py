@@ -43,7 +43,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
     offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size"))
                            .alias("_offset"))
     return (numbered.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .withColumn(name, (F.col("_offset") + F.col("_local")))
             .drop("_part", "_local", "_offset"))
 
 
@@ -59,5 +59,5 @@ def row_number_within(df: DataFrame, groups: list[str], order: list[Column], nam
     starts = numbered.groupBy(*groups).agg(F.min("_global").alias("_start"))
     cond = [numbered[g].eqNullSafe(starts[g]) for g in groups]
     return (numbered.join(starts, cond).select(numbered["*"], "_start")
-            .withColumn(name, (F.col("_global") - F.col("_start") + 1).cast("int"))
+            .withColumn(name, (F.col("_global") - F.col("_start") + 1))
             .drop("_global", "_start"))

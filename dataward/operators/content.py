@@ -19,6 +19,7 @@ from dataward.operators.detections import to_bigint
 
 SIT_TAG = "SensitiveInformationType"
 ORDER = ("page_path", "page_offset")
+SPECIAL_LOCATIONS = ("ERROR", "NONE", "_FILECOUNT")
 
 
 def doc_id_col() -> Column:
@@ -41,13 +42,13 @@ def normalize_content(content: DataFrame) -> DataFrame:
         F.col("user_created").alias("created_by"), F.col("user_modified").alias("modified_by"), "last_modified")
 
 
-def content_record_index(content: DataFrame) -> DataFrame:
-    """Pointer per record: document, URL, tag, workload, location, page file and offset."""
+def content_record_index(content: DataFrame, *more: Column) -> DataFrame:
+    """Pointer per record: document, URL, tag, workload, location, page file and offset, then columns ``more``."""
     src = F.when(F.coalesce(F.col("file_source_url"), F.lit("")) != "", F.col("file_source_url")) \
         .otherwise(F.col("file_url"))
     return with_doc_id(content).select(
         "doc_id", "file_url", src.alias("location"), "tag_type", "tag_name", "workload",
-        F.col("page_path").alias("page_file"), "page_offset")
+        F.col("page_path").alias("page_file"), "page_offset", *more)
 
 
 def write_record_index(index: DataFrame, path: str) -> None:
@@ -95,7 +96,7 @@ def skip_classifiers(counts: DataFrame, excluded: DataFrame) -> DataFrame:
     c = counts.withColumn("_name", strip(F.col("tag_name"))) \
         .where(F.col("_name").isNotNull() & (F.col("_name") != "")) \
         .withColumn("_k", F.when(F.col("tag_type") == SIT_TAG, F.lower(F.col("_name"))))
-    return (c.join(F.broadcast(skip), F.col("_k") == F.col("_skip"), "left_anti")
+    return (c.join(skip, F.col("_k") == F.col("_skip"), "left_anti")
             .select(*counts.columns))
 
 
@@ -136,8 +137,8 @@ def tag_register(tags: DataFrame, register_full: DataFrame) -> DataFrame:
         F.col("sit_id").alias("_id"), F.struct("sit_key", "sit_id", "category", "risk_rating", "risk_band").alias("_r1"))
     by_name = (register_full.withColumn("_n", norm(F.col("sit_name"))).groupBy("_n")
                .agg(F.min_by(F.struct("sit_key", "sit_id", "category", "risk_rating", "risk_band"), "ord").alias("_r2")))
-    j = (names.join(F.broadcast(by_id), F.lower(strip(F.col("tag_name"))) == F.col("_id"), "left")
-         .join(F.broadcast(by_name), norm(F.col("tag_name")) == F.col("_n"), "left"))
+    j = (names.join(by_id, F.lower(strip(F.col("tag_name"))) == F.col("_id"), "left")
+         .join(by_name, norm(F.col("tag_name")) == F.col("_n"), "left"))
     r = F.coalesce(F.col("_r1"), F.col("_r2"))
     return j.select("tag_name", r["sit_key"].alias("sit_key"), r["sit_id"].alias("reg_sit_id"),
                     r["category"].alias("category"), r["risk_rating"].alias("risk_rating"),
@@ -220,12 +221,13 @@ class ContentModel:
 
     def ordinary_counts(self) -> DataFrame:
         c = self.counts
-        return c.where(~F.col("location").isin("ERROR", "NONE", "_FILECOUNT"))
+        return c.where(~F.col("location").isin(*SPECIAL_LOCATIONS))
 
     def sit_exposure(self) -> DataFrame:
-        items = (self.ordinary_counts().where(F.col("tag_type") == SIT_TAG)
-                 .groupBy("tag_name").agg(F.coalesce(F.sum(F.when(F.col("item_count") > 0, F.col("item_count"))),
-                                                     F.lit(0)).cast("bigint").alias("items")))
+        # every SIT of the ledger, with the items of its ordinary rows
+        counted = F.when(~F.col("location").isin(*SPECIAL_LOCATIONS) & (F.col("item_count") > 0), F.col("item_count"))
+        items = (self.counts.where(F.col("tag_type") == SIT_TAG)
+                 .groupBy("tag_name").agg(F.coalesce(F.sum(counted), F.lit(0)).cast("bigint").alias("items")))
         tags = self.file_sit_tags().groupBy("tag_name").agg(
             F.count_distinct("doc_id").alias("tagged_files"),
             F.count_distinct(F.when(F.col("low") + F.col("medium") + F.col("high") > 0, F.col("doc_id")))
@@ -263,6 +265,15 @@ class ContentModel:
         return self.content.where(area != "").select("doc_id", area.alias("area"), "location", "workload",
                                                      F.struct(*ORDER).alias("_ord"))
 
+    def file_locations(self) -> DataFrame:
+        """Per file with an area: its first location in page order."""
+        return self.file_areas().groupBy("doc_id").agg(F.min_by("location", "_ord").alias("location"))
+
+    def file_users(self) -> DataFrame:
+        """Each person on a file once, whether they created it, changed it or both."""
+        return self.file_user_bridge().select(
+            "doc_id", F.coalesce("address", "display_name").alias("user"), "department").distinct()
+
     def content_areas(self) -> DataFrame:
         fa = self.file_areas()
         per = fa.groupBy("area").agg(F.min_by("location", "_ord").alias("location"),
@@ -293,13 +304,12 @@ class ContentModel:
 
     # -- users, graph, flows, findings (this library's own model) --------------------
     def file_user_bridge(self) -> DataFrame:
-        """Creator and modifier of each file, matched to the directory by normalised display name."""
-        firsts = self.content.groupBy("doc_id").agg(
-            F.min_by(F.struct("user_created", "user_modified"), F.struct(*ORDER)).alias("r"))
-        roles = firsts.select("doc_id", F.explode(F.array(
-            F.struct(F.lit("creator").alias("role"), F.col("r.user_created").alias("display_name")),
-            F.struct(F.lit("modifier").alias("role"), F.col("r.user_modified").alias("display_name")))).alias("x")) \
-            .select("doc_id", "x.role", "x.display_name").where(blank_to_null(F.col("display_name")).isNotNull())
+        """Every creator and modifier of each file, matched to the directory by normalised display name."""
+        roles = self.content.select("doc_id", F.explode(F.array(
+            F.struct(F.lit("creator").alias("role"), F.col("user_created").alias("display_name")),
+            F.struct(F.lit("modifier").alias("role"), F.col("user_modified").alias("display_name")))).alias("x")) \
+            .select("doc_id", "x.role", "x.display_name").where(blank_to_null(F.col("display_name")).isNotNull()) \
+            .distinct()
         if self.directory is None:
             return roles.select("doc_id", "role", "display_name", F.lit(None).cast("string").alias("address"),
                                 F.lit("Unmapped").alias("department"))
@@ -317,7 +327,7 @@ class ContentModel:
     def exposure_edges(self) -> DataFrame:
         """Weighted edges location->area, area->SIT and user->area; weight = risk pressure."""
         t = self.area_tags()
-        loc = self.file_areas().select("doc_id", "location").dropDuplicates(["doc_id"])
+        loc = self.file_locations()
         tl = t.join(loc, "doc_id", "left")
         rating = F.coalesce(F.col("risk_rating"), F.lit(0))
         metrics = [F.count_distinct("doc_id").alias("files"), F.count(F.lit(1)).alias("sit_pairs"),
@@ -329,7 +339,7 @@ class ContentModel:
         asit = tl.groupBy(F.concat(F.lit("area:"), F.col("area")).alias("source"),
                           F.concat(F.lit("sit:"), F.col("tag_name")).alias("target")).agg(*metrics) \
             .withColumn("edge_type", F.lit("area_sit"))
-        users = self.file_user_bridge().select("doc_id", F.coalesce("address", "display_name").alias("user"))
+        users = self.file_users().select("doc_id", "user")
         ua = tl.join(users, "doc_id").groupBy(F.concat(F.lit("user:"), F.col("user")).alias("source"),
                                               F.concat(F.lit("area:"), F.col("area")).alias("target")).agg(*metrics) \
             .withColumn("edge_type", F.lit("user_area"))
@@ -380,15 +390,13 @@ class ContentModel:
     def exposure_flows(self) -> DataFrame:
         """Staged flows department->user->location and location->SIT->band, weighted by risk."""
         t = self.area_tags()
-        loc = self.file_areas().select("doc_id", "location").dropDuplicates(["doc_id"])
-        users = self.file_user_bridge().where(F.col("role") == "creator") \
-            .select("doc_id", F.coalesce("address", "display_name").alias("user"), "department")
-        rating = F.coalesce(F.col("risk_rating"), F.lit(0))
-        base = t.join(loc, "doc_id", "left").join(users, "doc_id", "left") \
-            .withColumn("_risk", rating)
+        loc = self.file_locations()
+        tagged = t.join(loc, "doc_id", "left").withColumn("_risk", F.coalesce(F.col("risk_rating"), F.lit(0)))
+        by_user = tagged.join(self.file_users(), "doc_id")
 
         def stage(flow, name, src, dst):
-            return (base.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+            rows = by_user if flow == "user_location" else tagged
+            return (rows.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
                     .groupBy(F.col(src).cast("string").alias("source"), F.col(dst).cast("string").alias("target"))
                     .agg(F.sum("_risk").cast("bigint").alias("weight"), F.count_distinct("doc_id").alias("files"))
                     .withColumn("flow", F.lit(flow)).withColumn("stage", F.lit(name)))
@@ -409,7 +417,7 @@ class ContentModel:
                                       F.max(band_num[F.col("risk_band")]).alias("_sev"))
         areas = areas.select(F.lit("risky_area").alias("finding_type"), F.col("area").alias("subject"), "metric",
                              back[F.col("_sev")].alias("severity"))
-        loc = self.file_areas().select("doc_id", "location").dropDuplicates(["doc_id"])
+        loc = self.file_locations()
         crit = (t.where((F.col("risk_band") == "Critical") & F.col("sensitivity_label").isNull())
                 .join(loc, "doc_id").groupBy("location")
                 .agg(F.count_distinct("doc_id").cast("double").alias("metric"))
@@ -423,7 +431,7 @@ class ContentModel:
         return allf.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def record_lookup(index: DataFrame, content: DataFrame, url=None, url_like=None, doc_id=None, site_prefix=None,
+def record_lookup(content: DataFrame, url=None, url_like=None, doc_id=None, site_prefix=None,
                   page_file=None, tag=None, workload=None, limit: int = 50) -> DataFrame:
     """Content records matching all given filters, in page order, with their raw record as JSON."""
     if all(v is None for v in (url, url_like, doc_id, site_prefix, page_file)):
@@ -443,13 +451,9 @@ def record_lookup(index: DataFrame, content: DataFrame, url=None, url_like=None,
         cond = cond & (F.col("tag_name") == tag)
     if workload is not None:
         cond = cond & (F.col("workload") == workload)
-    hits = index.where(cond).orderBy("page_file", "page_offset", "file_url")
-    if limit:
-        hits = hits.limit(limit)
-    raw = content.select(F.col("page_path").alias("_pf"), F.col("page_offset").alias("_po"),
-                         F.to_json(F.struct(*content.columns)).alias("raw_record"))
-    return (hits.join(raw, (F.col("page_file") == F.col("_pf")) & (F.col("page_offset") == F.col("_po")), "left")
-            .select(*index.columns, "raw_record").orderBy("page_file", "page_offset", "file_url"))
+    raw = F.to_json(F.struct(*content.columns)).alias("raw_record")
+    hits = content_record_index(content, raw).where(cond).orderBy("page_file", "page_offset", "file_url")
+    return hits.limit(limit) if limit else hits
 
 
 def content_activity_overlap(index: DataFrame, activities: DataFrame, detections: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def inventory_measures(m) -> DataFrame:
     counts = m.ordinary_counts().where(F.col("item_count") > 0)
     ledger = counts.groupBy("workload").agg(
         F.sum("item_count").cast("bigint").alias("aggregate_items"),
-        F.count_distinct("tag_type", "tag_name", "location").alias("locations"),
+        F.count_distinct("location").alias("locations"),
         F.count_distinct(F.when(F.col("tag_type") == SIT_TAG, F.col("tag_name"))).alias("sits_with_aggregate_hits"))
     files = m.content.groupBy("workload").agg(
         F.count_distinct("doc_id").alias("unique_files"),
@@ -54,7 +54,7 @@ def confidence_measures(m) -> DataFrame:
         F.count_distinct(F.when(F.col("total") > 0, F.col("doc_id"))).alias("detected_files"),
         *[F.sum(c).cast("bigint").alias(f"{c}_matches") for c in ("total", "low", "medium", "high")])
     g = g.withColumnRenamed("total_matches", "confidence_matches")
-    return (g.join(F.broadcast(reg), "sit_id", "left")
+    return (g.join(reg, "sit_id", "left")
             .select("sit_id", "sit_name", F.coalesce("risk_band", F.lit("Unrated")).alias("risk_band"),
                     "detected_files", "confidence_matches", "low_matches", "medium_matches", "high_matches",
                     *[(_ratio(F.col(f"{c}_matches"), F.col("confidence_matches")) * 100).alias(f"{c}_pct")
@@ -70,7 +70,7 @@ def content_risk_measures(m) -> DataFrame:
     band = F.col("risk_band")
     items = led.groupBy("workload").agg(
         F.sum(F.col("_items") * rating).cast("bigint").alias("risk_weighted_aggregate_items"),
-        F.sum(F.when(F.col("risk_rating").isNotNull(), F.col("_items"))).alias("_rated_items"),
+        F.sum("_items").alias("_all_items"),
         F.sum(F.when(band == "Critical", F.col("_items")).otherwise(0)).cast("bigint").alias("critical_aggregate_items"),
         F.sum(F.when(band.isin("High", "Critical"), F.col("_items")).otherwise(0)).cast("bigint")
         .alias("high_or_critical_aggregate_items"),
@@ -85,7 +85,7 @@ def content_risk_measures(m) -> DataFrame:
     j = items.join(files, "workload", "full")
     zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
     return j.select("workload", zero("risk_weighted_aggregate_items"), zero("risk_weighted_detected_files"),
-                    _ratio(F.col("risk_weighted_aggregate_items"), F.col("_rated_items")).alias("weighted_average_risk"),
+                    _ratio(F.col("risk_weighted_aggregate_items"), F.col("_all_items")).alias("weighted_average_risk"),
                     zero("critical_aggregate_items"), zero("high_or_critical_aggregate_items"),
                     zero("critical_detected_files"), zero("high_or_critical_detected_files"),
                     zero("unrated_aggregate_items"), zero("unrated_sits"))
@@ -104,7 +104,7 @@ def user_exposure(m) -> DataFrame:
 def area_measures(m) -> DataFrame:
     """Per content location: areas, file-SIT pairs, distinct SITs, matches, risk pressure and
     density, SITs per file, band pair counts and label coverage of the tagged files."""
-    loc = m.file_areas().select("doc_id", "location").dropDuplicates(["doc_id"])
+    loc = m.file_locations()
     t = m.area_tags().join(loc, "doc_id", "left")
     rating = F.coalesce(F.col("risk_rating"), F.lit(0))
     band = F.col("risk_band")

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dataward.functions.jsontext import object_items
-from dataward.functions.joins import bounded_broadcast
 from dataward.functions.text import blank_to_null, norm, strip
 
 
@@ -48,23 +47,19 @@ def explode_detections(acts: DataFrame, carry: list[str]) -> DataFrame:
     )
 
 
-def resolve_sit_names(dets: DataFrame, by_id: DataFrame, names: DataFrame, by_name: DataFrame,
-                      register_rows: int | None = None, name_rows: int | None = None) -> DataFrame:
+def resolve_sit_names(dets: DataFrame, by_id: DataFrame, names: DataFrame, by_name: DataFrame) -> DataFrame:
     """Resolve each detection's classifier: register id, payload name, tenant name, bare id.
 
     Only the first available name is tried against the register by normalised
-    name; a hit bridges the detection onto that register row.  ``register_rows``
-    and ``name_rows`` bound the lookup sizes (raw table row counts).
+    name; a hit bridges the detection onto that register row.
     """
-    reg = bounded_broadcast(bound_rows=register_rows, df=by_id.select(
+    reg = by_id.select(
         F.col("sit_id").alias("_reg_id"), F.col("sit_key").alias("_reg_key"),
-        F.col("sit_name").alias("_reg_name"), F.col("risk_rating").alias("_reg_rating")))
-    tenant = bounded_broadcast(names.select(F.col("guid").alias("_t_guid"), F.col("name").alias("_t_name")),
-                              bound_rows=name_rows)
-    bridge = bounded_broadcast(by_name.select(
+        F.col("sit_name").alias("_reg_name"), F.col("risk_rating").alias("_reg_rating"))
+    tenant = names.select(F.col("guid").alias("_t_guid"), F.col("name").alias("_t_name"))
+    bridge = by_name.select(
         F.col("name_norm").alias("_b_norm"), F.col("sit_key").alias("_b_key"),
-        F.col("sit_name").alias("_b_name"), F.col("risk_rating").alias("_b_rating")),
-        bound_rows=register_rows)
+        F.col("sit_name").alias("_b_name"), F.col("risk_rating").alias("_b_rating"))
     d = (dets.join(reg, dets["sit_id"] == reg["_reg_id"], "left")
          .join(tenant, F.col("sit_id") == F.col("_t_guid"), "left"))
     in_register = F.col("_reg_key").isNotNull()
@@ -109,9 +104,9 @@ def score_detections(resolved: DataFrame) -> DataFrame:
     })
 
 
-def exclude_sits(scored: DataFrame, excluded: DataFrame, excluded_rows: int | None = None) -> DataFrame:
+def exclude_sits(scored: DataFrame, excluded: DataFrame) -> DataFrame:
     """Drop detections whose resolved name is on the exclusion list; unresolved ones never match."""
-    names = bounded_broadcast(excluded.select(F.col("name_norm").alias("_x_norm")), bound_rows=excluded_rows)
+    names = excluded.select(F.col("name_norm").alias("_x_norm"))
     key = F.when(F.col("name_source") != "unresolved", norm(F.col("sit_name")))
     return (scored.withColumn("_x_key", key)
             .join(names, F.col("_x_key") == F.col("_x_norm"), "left_anti").drop("_x_key"))

@@ -102,7 +102,8 @@ def policy_measures(s) -> DataFrame:
     names = (s.fact_policy_activity().join(fact.select("record_identity", "workload_id"), "record_identity")
              .groupBy("workload_id").agg(F.count_distinct("policy_name").alias("unique_policies_triggered"),
                                          F.count_distinct("rule_name").alias("unique_rules_triggered")))
-    return (matches.join(names, "workload_id", "left").join(_workload_names(s), "workload_id", "left")
+    names = names.withColumnRenamed("workload_id", "_workload")
+    return (matches.join(names, F.col("workload_id").eqNullSafe(F.col("_workload")), "left").join(_workload_names(s), "workload_id", "left")
             .select("workload_name", "policy_match_count",
                     F.coalesce("unique_policies_triggered", F.lit(0)).alias("unique_policies_triggered"),
                     F.coalesce("unique_rules_triggered", F.lit(0)).alias("unique_rules_triggered")))
@@ -134,8 +135,9 @@ def detection_measures(s) -> DataFrame:
 
 
 def _with_band(s, f: DataFrame) -> DataFrame:
-    bands = s.dim_sit_full.select("sit_key", F.col("risk_band").alias("band"))
-    return f.join(bands, "sit_key", "left")
+    """``f`` with the register's risk ``band`` of its classifier; what the register lacks is unrated."""
+    bands = s.register_full.select("sit_key", F.col("risk_band").alias("_band"))
+    return f.join(bands, "sit_key", "left").withColumn("band", F.coalesce("_band", F.lit("Unrated"))).drop("_band")
 
 
 def detection_risk_measures(s) -> DataFrame:
@@ -267,7 +269,8 @@ def top_categories(s, attribute: str = "department", min_detections: int = 0) ->
                 F.sum("risk_weighted_count").cast("bigint").alias("weighted_risk"))
            .where(F.col("detections") > min_detections))
     # values are unique per row, so the dense rank is the row number in this total order
-    return global_row_number(per, [F.col("weighted_risk").desc(), F.col("value")], "rank")
+    return global_row_number(per, [F.col("weighted_risk").desc(), F.col("value")], "rank") \
+        .withColumn("rank", F.col("rank").cast("int"))
 
 
 def detection_timeline(s) -> DataFrame:
@@ -346,11 +349,11 @@ def activity_pivot(s) -> DataFrame:
     """Distinct SIT-bearing activities per day, one column per workload key."""
     f = s.fact_activity_sit_full.join(s.dim_workload().select("workload_id", "workload_key"),
                                       "workload_id", "left")
-    f = f.withColumn("_w", F.regexp_replace(F.coalesce(F.col("workload_key"), F.lit("none")), " ", "_"))
+    f = f.withColumn("_w", F.regexp_replace("workload_key", " ", "_"))
     # Spark finds the pivot values itself: the distinct workloads, a dimension-sized set
-    pivoted = f.groupBy(F.col("date_key").alias("_dk")).pivot("_w").agg(F.count_distinct("record_identity"))
+    pivoted = f.where("_w IS NOT NULL").groupBy(F.col("date_key").alias("_dk")).pivot("_w").agg(F.count_distinct("record_identity"))
     total = f.groupBy("date_key").agg(F.count_distinct("record_identity").alias("total"))
-    out = total.join(pivoted, total["date_key"].eqNullSafe(pivoted["_dk"])).drop("_dk")
+    out = total.join(pivoted, total["date_key"].eqNullSafe(pivoted["_dk"]), "left").drop("_dk")
     values = [c for c in out.columns if c not in ("date_key", "total")]
     return out.select("date_key", "total", *[F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("bigint").alias(v)
                                             for v in values])
@@ -375,8 +378,7 @@ def drill_evidence(s, preset: str = "classifier", value=None) -> DataFrame:
     f = f.withColumn("drill_value", attr)
     if value is not None:
         f = f.where(F.col("drill_value") == F.lit(str(value)))
-    bands = s.dim_sit_full.select("sit_key", F.col("risk_band").alias("band"))
-    return f.join(bands, "sit_key", "left").select(
+    return _with_band(s, f).select(
         F.lit(preset).alias("preset"), "drill_value", "record_identity", "position", "date_key",
         F.col("user_address").alias("address"), "department", "division", "activity", "sit_key", "sit_name",
         F.col("band").alias("risk_band"), "match_count", "confidence", "risk_weighted_count",

@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dataward.functions.jsontext import object_items
-from dataward.functions.joins import bounded_broadcast
 from dataward.functions.keys import surrogate_key
 from dataward.functions.text import after_first_at, blank_to_null, folder_of, leaf_of, strip
 from dataward.operators import activity as A
@@ -33,7 +32,6 @@ from dataward.operators import reference as R
 from dataward.functions.jsontext import text_list
 
 # Directory mappings up to this many addresses are broadcast to the activity scan.
-DIRECTORY_BROADCAST_MAX_ROWS = 1_000_000
 
 # Detail columns of fact_activity_detail and the raw keys each is taken from, in
 # order of preference; columns of the activity table are used first when present.
@@ -118,14 +116,13 @@ class ActivityStar:
         self.strip_prefixes = tuple(strip_prefixes)
         self.division_parent = division_parent
         if reference is not None:  # reuse lookups already built (e.g. across stream batches)
-            for name in ("reference_rows", "register_full", "user_map", "name_map"):
+            for name in ("register_full", "user_map", "name_map"):
                 self.__dict__[name] = getattr(reference, name)
 
     def cache_reference(self) -> "ActivityStar":
         """Build the reference lookups once and keep them cached for repeated use."""
         for name in ("register_full", "user_map", "name_map"):
             self.__dict__[name] = getattr(self, name).persist()
-        self.reference_rows
         return self
 
     # -- inputs -------------------------------------------------------------
@@ -137,12 +134,6 @@ class ActivityStar:
     def unique(self) -> DataFrame:
         return A.dedup_activities(self.raw)
 
-    @cached_property
-    def reference_rows(self) -> dict[str, int]:
-        """Row counts of the raw reference tables: upper bounds of every lookup built from them."""
-        return {name: self.t.read(name).count()
-                for name in ("risk_register", "sit_names", "excluded_sits", "user_directory")}
-
     @cached_property
     def register_full(self) -> DataFrame:
         return R.risk_register_full(self.t.risk_register)
@@ -160,12 +151,8 @@ class ActivityStar:
     def acts(self) -> DataFrame:
         """Unique activities with derived columns and directory enrichment."""
         acts = A.activity_columns(self.unique)
-        users = bounded_broadcast(
-            self.user_map.select(F.col("address").alias("_u_addr"), F.col("department").alias("_u_dept"),
-                                 F.col("division").alias("_u_div")),
-            DIRECTORY_BROADCAST_MAX_ROWS,
-            # one primary row per directory row, plus at most one mail alias per row
-            bound_rows=2 * self.reference_rows["user_directory"])
+        users = self.user_map.select(F.col("address").alias("_u_addr"), F.col("department").alias("_u_dept"),
+                                     F.col("division").alias("_u_div"))
         acts = acts.join(users, acts["user_address"] == users["_u_addr"], "left")
         acts = acts.withColumns({
             "department": F.coalesce(F.col("_u_dept"), F.lit("Unmapped")),
@@ -198,15 +185,12 @@ class ActivityStar:
         """Every detection of every unique activity, resolved (exclusions included)."""
         dets = D.explode_detections(self.acts, list(DETECTION_CARRY))
         return D.resolve_sit_names(dets, R.register_by_id(self.register_full), self.name_map,
-                                   R.register_by_name(self.register_full),
-                                   register_rows=self.reference_rows["risk_register"],
-                                   name_rows=self.reference_rows["sit_names"])
+                                   R.register_by_name(self.register_full))
 
     @cached_property
     def fact_activity_sit_full(self) -> DataFrame:
         scored = D.score_detections(self.resolved)
-        return D.exclude_sits(scored, R.excluded_names(self.t.excluded_sits),
-                              excluded_rows=self.reference_rows["excluded_sits"])
+        return D.exclude_sits(scored, R.excluded_names(self.t.excluded_sits))
 
     def fact_activity_sit(self) -> DataFrame:
         return self.fact_activity_sit_full.select(
@@ -284,9 +268,12 @@ class ActivityStar:
                 options.append(blank_to_null(F.col(name).cast("string")))
             options += [blank_to_null(F.get_json_object(F.col("extra_json"), f"$.{k}")) for k in keys]
             cols.append(F.coalesce(*options).alias(name))
+        known = sorted({k for keys in DETAIL_COLUMNS.values() for k in keys})
+        rest = F.map_filter(F.from_json("extra_json", "map<string,variant>"), lambda k, _: ~k.isin(*known))
+        unknown = F.when(F.size(rest) > 0, F.to_json(rest))
         return u.select("record_identity", surrogate_key("activity", F.col("record_identity")).alias("activity_id"),
                         *cols, "item_name", F.col("page_path").alias("source_file"),
-                        F.col("extra_json"))
+                        unknown.alias("extra_json"))
 
     def activity_record_index(self, processed_at=None) -> DataFrame:
         ts = F.lit(processed_at).cast("timestamp_ntz") if processed_at is not None \

@@ -96,12 +96,9 @@ def unified_tables(spark: SparkSession, root: str) -> dict:
     when_act = parse_event_time(F.col("happened"))
     return {
         "activities": ("activity", acts, when_act),
-        "activity_sit_matches": ("activity", U.explode_sit_matches(raw).join(
-            raw.select("page_path", "page_offset", "happened"), ["page_path", "page_offset"]), when_act),
-        "activity_policy_matches": ("activity", U.explode_policy_matches(raw).join(
-            raw.select("page_path", "page_offset", "happened"), ["page_path", "page_offset"]), when_act),
-        "activity_email_details": ("activity", U.explode_email_details(raw).join(
-            raw.select("page_path", "page_offset", "happened"), ["page_path", "page_offset"]), when_act),
+        "activity_sit_matches": ("activity", U.explode_sit_matches(raw, ("happened",)), when_act),
+        "activity_policy_matches": ("activity", U.explode_policy_matches(raw, ("happened",)), when_act),
+        "activity_email_details": ("activity", U.explode_email_details(raw, ("happened",)), when_act),
         "content_files": ("content", C.normalize_content(content), parse_event_time(F.col("last_modified"))),
         "content_sit_detections": ("content", C.content_sit_detections(content), F.lit(None)),
         "content_record_index": ("content", C.content_record_index(content), F.lit(None)),

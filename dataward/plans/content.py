@@ -93,14 +93,19 @@ def executive_findings(spark: SparkSession, root: str, k: int = 10) -> DataFrame
     return model(spark, root).executive_findings(k)
 
 
-def record_lookup(spark: SparkSession, root: str, url=None, url_like="%", doc_id=None, site_prefix=None,
-                  page_file=None, tag=None, workload=None, limit: int = 0) -> DataFrame:
-    """Content records by URL, URL pattern, document, site, page or tag (default: every record)."""
+def record_lookup(spark: SparkSession, root: str, url=None, url_like=None, doc_id=None, site_prefix=None,
+                  page_file=None, tag=None, workload=None, limit: int = 50) -> DataFrame:
+    """The first ``limit`` content records of a URL, URL pattern, document, site or page; one of these is required."""
     content = tables(spark, root).content_records
-    return C.record_lookup(C.content_record_index(content), content, url=url, url_like=url_like, doc_id=doc_id,
+    return C.record_lookup(content, url=url, url_like=url_like, doc_id=doc_id,
                            site_prefix=site_prefix, page_file=page_file, tag=tag, workload=workload, limit=limit)
 
 
+def web_records(spark: SparkSession, root: str) -> DataFrame:
+    """The first content records found at a web address."""
+    return record_lookup(spark, root, url_like="http%")
+
+
 def content_activity_overlap(spark: SparkSession, root: str) -> DataFrame:
     s = star(spark, root)
     index = C.content_record_index(s.t.content_records)

@@ -40,8 +40,17 @@ def snapshot_delta_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_count_snapshot(spark: SparkSession, root: str, run_time="2024-04-02 00:00:00",
                           full_run: bool = True) -> DataFrame:
+    return write_count_snapshot(spark, root, run_time, full_run)
+
+
+def write_count_snapshot(spark: SparkSession, root: str, run_time, full_run: bool,
+                         path: str | None = None) -> DataFrame:
+    """Write the refreshed snapshot to ``path`` (or a fresh shared folder) and return it as read back."""
     t = tables(spark, root)
-    return L.upsert_count_snapshot(t.location_counts, t.prior_counts, t.export_tasks, run_time, full_run)
+    path = path or shared_work_dir(spark, "count-snapshot")
+    L.upsert_count_snapshot(t.location_counts, t.prior_counts, t.export_tasks, run_time, full_run) \
+        .write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def snapshot_refresh(spark: SparkSession, root: str, snapshot_path: str | None = None,
@@ -53,9 +62,7 @@ def snapshot_refresh(spark: SparkSession, root: str, snapshot_path: str | None =
     """
     t = tables(spark, root)
     delta = L.snapshot_delta(t.location_counts, t.prior_counts)
-    snap = L.upsert_count_snapshot(t.location_counts, t.prior_counts, t.export_tasks, run_time, True)
-    path = snapshot_path or shared_work_dir(spark, "count-snapshot")
-    snap.write.mode("errorifexists").parquet(path)
+    write_count_snapshot(spark, root, run_time, True, snapshot_path)
     return delta
 
 
