@@ -6,6 +6,12 @@ that holds nulls counts null as one more value, ratios with a zero
 denominator are null (unless stated otherwise), and text comparisons of
 dimension names ignore case.  Facts are aggregated on their own grain first
 and only then joined to dimensions, so a join never multiplies fact rows.
+
+Measures take ``by``, the columns to group by (none gives one total row), and
+``where``, a condition on the fact's rows.  Both may name any column that the
+fact carries: ``department``, ``division``, ``activity``, ``date_key``,
+``user_address``, ``workload_key``, ``target_domain_d`` and, for detections,
+``sit_key``, ``sit_name`` and ``band``.  ``by`` may also name ``workload_name``.
 """
 
 from __future__ import annotations
@@ -14,60 +20,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dataward.functions.ranking import global_row_number
-from dataward.functions.text import REMOVABLE_MEDIA_ACTIVITIES
+from dataward.functions.text import REMOVABLE_MEDIA_ACTIVITIES, after_first_at, folder_of, strip
 
 
 def distinct_with_null(col: Column) -> Column:
     """Distinct values, counting null as one more value when present."""
-    return F.count_distinct(col) + F.max(col.isNull().cast("int"))
+    return (F.count_distinct(col) + F.coalesce(F.max(col.isNull().cast("int")), F.lit(0))).cast("bigint")
 
 
 def ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num / den)
 
 
-def _workload_names(s) -> DataFrame:
-    return s.dim_workload().select("workload_id", "workload_name")
+def _measured(s, fact: DataFrame, by: tuple[str, ...], where: Column | str | None, *measures: Column) -> DataFrame:
+    """``measures`` over the rows of ``fact`` that meet ``where``, for each combination of the columns ``by``.
+
+    Workload names have one key each, so rows are grouped by the key and the name joins the result.
+    """
+    rows = fact if where is None else fact.where(where)
+    per = rows.groupBy(*["workload_id" if c == "workload_name" else c for c in by]).agg(*measures)
+    if "workload_name" in by:
+        per = per.join(s.dim_workload().select("workload_id", "workload_name"), "workload_id", "left").drop("workload_id")
+    return per.select(*by, *[c for c in per.columns if c not in by])
 
 
 # -- activity measures ----------------------------------------------------------------
 
-def trailing_activity(s) -> DataFrame:
-    """Activities on the latest data day and in the 7 and 30 days ending there, per department."""
-    fact = s.fact_activity_full
-    dated = fact.withColumn("_d", F.to_date(F.col("happened_at")))
-    anchor = dated.select(F.max("_d")).scalar()
-    gap = F.datediff(anchor, F.col("_d"))
-    daily = dated.groupBy("department", "_d").agg(F.count(F.lit(1)).alias("n"))
-    return daily.groupBy("department").agg(
-        F.sum(F.when(gap == 0, F.col("n")).otherwise(0)).cast("bigint").alias("activities_today"),
-        F.sum(F.when((gap >= 0) & (gap < 7), F.col("n")).otherwise(0)).cast("bigint").alias("last_7_days"),
-        F.sum(F.when((gap >= 0) & (gap < 30), F.col("n")).otherwise(0)).cast("bigint").alias("last_30_days"),
-        (F.sum(F.when(F.col("_d").isNotNull(), F.col("n")))
-         / F.count(F.col("_d"))).alias("daily_activity_average"))
-
-
-def activity_kpis(s) -> DataFrame:
+def trailing_activity(s, by: tuple[str, ...] = ("department",), where: Column | str | None = None) -> DataFrame:
+    """Activities on the latest day of the data and in the 7 and 30 days ending there, per department."""
+    n, day = F.col("n"), F.col("_day")
+    daily = _measured(s, s.acts.withColumn("_day", F.to_date("happened_at")), (*by, "_day"), where,
+                      F.count(F.lit(1)).alias("n"))
+    # asks for the counts too, so that Spark runs the daily aggregate once for both uses
+    latest = daily.select(F.max(F.when(n > 0, day))).scalar()
+    gap = F.datediff(latest, day)
+    within = lambda days: F.sum(F.when((gap >= 0) & (gap < days), n).otherwise(0)).cast("bigint")
+    return daily.groupBy(*by).agg(
+        within(1).alias("activities_today"), within(7).alias("last_7_days"), within(30).alias("last_30_days"),
+        (F.sum(F.when(day.isNotNull(), n)) / F.count(day)).alias("daily_activity_average"))
+
+
+def activity_kpis(s, by: tuple[str, ...] = ("workload_name",), where: Column | str | None = None) -> DataFrame:
     """Headline counts per workload name (null workload as its own row)."""
-    per_workload = s.fact_activity_full.groupBy("workload_id").agg(
+    size = F.col("file_size").cast("double")
+    return _measured(
+        s, s.acts, by, where,
         F.count(F.lit(1)).alias("total_activities"),
-        F.count_distinct("user_id").alias("_users"), F.max(F.col("user_id").isNull().cast("int")).alias("_nu"),
-        F.count_distinct("file_id").alias("_files"), F.max(F.col("file_id").isNull().cast("int")).alias("_nf"),
+        distinct_with_null(F.col("user_id")).alias("unique_users"),
+        distinct_with_null(F.col("file_id")).alias("unique_files"),
         F.count_if("has_policy").alias("dlp_rule_matches"),
         F.count_if("has_sit").alias("activities_with_sit"),
         F.count_if("has_email").alias("email_activities"),
-        F.sum(F.col("file_size").cast("double")).alias("_size"),
-        F.count(F.col("file_size")).alias("_nsize"),
+        (F.sum(size) / (1 << 30)).alias("total_file_size_gb"),
+        (F.avg(size) / 1024).alias("avg_file_size_kb"),
         F.count("happened_at").alias("happ_count"))
-    # workload keys map one-to-one to names, so per-key distinct counts are per-name counts
-    return per_workload.join(_workload_names(s), "workload_id", "left").select(
-        "workload_name", "total_activities",
-        (F.col("_users") + F.col("_nu")).cast("bigint").alias("unique_users"),
-        (F.col("_files") + F.col("_nf")).cast("bigint").alias("unique_files"),
-        "dlp_rule_matches", "activities_with_sit", "email_activities",
-        (F.col("_size") / (1 << 30)).alias("total_file_size_gb"),
-        F.when(F.col("_nsize") > 0, F.col("_size") / F.col("_nsize") / 1024).alias("avg_file_size_kb"),
-        "happ_count")
 
 
 def workload_counts(s) -> DataFrame:
@@ -79,34 +85,38 @@ def workload_counts(s) -> DataFrame:
                    pick("microsoftteams").alias("teams_activities"))
 
 
-def activity_risk_measures(s) -> DataFrame:
-    return s.fact_activity_full.groupBy("division").agg(
+def activity_risk_measures(s, by: tuple[str, ...] = ("division",), where: Column | str | None = None) -> DataFrame:
+    """Risk of the activities' detections: total, averages, and activities of high risk."""
+    return _measured(
+        s, s.fact_activity_full, by, where,
         F.sum("risk_total").cast("bigint").alias("activity_risk_score"),
         F.count_if(F.col("risk_total") >= 50).alias("high_risk_activities"),
         F.avg("risk_total").alias("avg_activity_risk_score"),
         F.avg("max_risk").alias("average_activity_risk"))
 
 
-def movement_measures(s) -> DataFrame:
-    t = F.col("target_domain_d")
-    return s.fact_activity_full.groupBy("department").agg(
-        F.count(t).alias("target_domain_activities"),
+def movement_measures(s, by: tuple[str, ...] = ("department",), where: Column | str | None = None) -> DataFrame:
+    """Activities with a target or an originating domain, and how many targets there are."""
+    target = F.col("target_domain_d")
+    return _measured(
+        s, s.acts, by, where,
+        F.count(target).alias("target_domain_activities"),
         F.count("user_domain").alias("originating_domain_activities"),
-        F.count(t).alias("external_domain_activities"),
-        (F.count_distinct(t) + F.max(t.isNull().cast("int"))).cast("bigint").alias("unique_target_domains"))
+        F.count(target).alias("external_domain_activities"),
+        distinct_with_null(target).alias("unique_target_domains"))
 
 
-def policy_measures(s) -> DataFrame:
-    fact = s.fact_activity_full
-    matches = fact.groupBy("workload_id").agg(F.count("policy_rule_id").alias("policy_match_count"))
-    names = (s.fact_policy_activity().join(fact.select("record_identity", "workload_id"), "record_identity")
-             .groupBy("workload_id").agg(F.count_distinct("policy_name").alias("unique_policies_triggered"),
-                                         F.count_distinct("rule_name").alias("unique_rules_triggered")))
-    names = names.withColumnRenamed("workload_id", "_workload")
-    return (matches.join(names, F.col("workload_id").eqNullSafe(F.col("_workload")), "left").join(_workload_names(s), "workload_id", "left")
-            .select("workload_name", "policy_match_count",
-                    F.coalesce("unique_policies_triggered", F.lit(0)).alias("unique_policies_triggered"),
-                    F.coalesce("unique_rules_triggered", F.lit(0)).alias("unique_rules_triggered")))
+def policy_measures(s, by: tuple[str, ...] = ("workload_name",), where: Column | str | None = None) -> DataFrame:
+    """Activities that matched a policy rule, and the distinct policies and rules that they name."""
+    g = lambda x, key: F.get_json_object(x, f"$.{key}")
+    has_id = lambda x: F.coalesce((strip(g(x, "PolicyId")) != "") | (strip(g(x, "RuleId")) != ""), F.lit(False))
+    # an activity without entries keeps one row, with a null place
+    entries = s.acts.select("*", F.posexplode_outer(F.filter("_policy_items", has_id)).alias("_place", "_entry"))
+    return _measured(
+        s, entries, by, where,
+        F.count_if(F.col("_place") == 0).alias("policy_match_count"),
+        F.count_distinct(g(F.col("_entry"), "PolicyName")).alias("unique_policies_triggered"),
+        F.count_distinct(g(F.col("_entry"), "RuleName")).alias("unique_rules_triggered"))
 
 
 def flagged_accounts(s) -> DataFrame:
@@ -123,9 +133,10 @@ def flagged_accounts(s) -> DataFrame:
     ).where(F.col("flagged_account_activities") > 0)
 
 
-def detection_measures(s) -> DataFrame:
-    f = s.fact_activity_sit_full
-    return f.groupBy("sit_key").agg(
+def detection_measures(s, by: tuple[str, ...] = ("sit_key",), where: Column | str | None = None) -> DataFrame:
+    """Detections, the activities that hold them, their matches and their confidence."""
+    return _measured(
+        s, _with_band(s, s.fact_activity_sit_full), by, where,
         F.count_distinct("record_identity").alias("activities_by_sit"),
         F.count(F.lit(1)).alias("total_sit_detections"),
         F.sum("match_count").cast("bigint").alias("total_sit_instance_count"),
@@ -140,18 +151,18 @@ def _with_band(s, f: DataFrame) -> DataFrame:
     return f.join(bands, "sit_key", "left").withColumn("band", F.coalesce("_band", F.lit("Unrated"))).drop("_band")
 
 
-def detection_risk_measures(s) -> DataFrame:
-    f = _with_band(s, s.fact_activity_sit_full)
-    band = F.col("band")
-    act = F.col("record_identity")
-    return f.groupBy("department").agg(
+def detection_risk_measures(s, by: tuple[str, ...] = ("department",), where: Column | str | None = None) -> DataFrame:
+    """Risk of detections, and the distinct activities in the upper risk bands."""
+    in_band = lambda *bands: F.count_distinct(F.when(F.col("band").isin(*bands), F.col("record_identity")))
+    return _measured(
+        s, _with_band(s, s.fact_activity_sit_full), by, where,
         F.coalesce(F.sum("risk_rating"), F.lit(0)).cast("bigint").alias("total_sit_risk"),
         F.sum("risk_weighted_count").cast("bigint").alias("weighted_risk_score"),
         F.coalesce(ratio(F.sum("risk_weighted_count"), F.sum("match_count")), F.lit(0.0)).alias("avg_weighted_risk"),
         F.count_if(F.col("risk_rating") >= 8).alias("high_risk_detections"),
-        F.count_distinct(F.when(band == "Critical", act)).alias("critical_sit_events"),
-        F.count_distinct(F.when(band.isin("High", "Critical"), act)).alias("high_critical_sit_events"),
-        F.count_distinct(F.when(band == "Unrated", act)).alias("unrated_sit_events"))
+        in_band("Critical").alias("critical_sit_events"),
+        in_band("High", "Critical").alias("high_critical_sit_events"),
+        in_band("Unrated").alias("unrated_sit_events"))
 
 
 def register_measures(s) -> DataFrame:
@@ -161,16 +172,21 @@ def register_measures(s) -> DataFrame:
         F.count_if(F.col("risk_rating") >= 8).alias("high_risk_sits"))
 
 
-def email_measures(s) -> DataFrame:
-    r = s.fact_email_recipient().join(s.acts.select("record_identity", "department"), "record_identity")
-    return r.groupBy("department").agg(
+def email_measures(s, by: tuple[str, ...] = ("department",), where: Column | str | None = None) -> DataFrame:
+    """Recipients of e-mail activities and their domains."""
+    recipients = s.email_acts.select("*", F.explode("_receivers").alias("recipient")) \
+        .withColumn("recipient_domain", after_first_at(F.col("recipient")))
+    return _measured(
+        s, recipients, by, where,
         F.count(F.lit(1)).alias("total_email_recipients"),
         F.count("recipient_domain").alias("external_email_recipients"),
         F.count_distinct("recipient_domain").alias("unique_receiver_domains"))
 
 
-def ai_measures(s) -> DataFrame:
-    return s.fact_copilot_interaction().groupBy("app_identity").agg(
+def ai_measures(s, by: tuple[str, ...] = ("app_identity",), where: Column | str | None = None) -> DataFrame:
+    """Interactions with AI assistants and the files they refer to; ``by`` may also name an agent column."""
+    return _measured(
+        s, s.ai_acts, by, where,
         F.count(F.lit(1)).alias("copilot_interactions"),
         F.count_if(F.col("are_files_referenced")).alias("copilot_file_references"),
         F.count_if(F.col("are_sensitive_files_referenced")).alias("copilot_sensitive_file_references"))
@@ -228,7 +244,6 @@ def risk_flows(s, min_risk: int = 100) -> DataFrame:
     acts = (s.fact_activity_full.where(F.col("risk_total") > min_risk)
             .join(with_dets, "record_identity", "left_semi")
             .select("record_identity", "division", F.col("target_domain_d").alias("domain"), "file_path"))
-    from dataward.functions.text import folder_of
     acts = acts.withColumn("folder", folder_of(F.col("file_path")))
     edges = F.explode(F.array(
         F.struct(F.lit("division_domain").alias("flow"), F.col("division").alias("source"),
@@ -273,8 +288,10 @@ def top_categories(s, attribute: str = "department", min_detections: int = 0) ->
         .withColumn("rank", F.col("rank").cast("int"))
 
 
-def detection_timeline(s) -> DataFrame:
-    return s.fact_activity_sit_full.groupBy("date_key", "sit_key").agg(
+def detection_timeline(s, by: tuple[str, ...] = ("sit_key",), where: Column | str | None = None) -> DataFrame:
+    """Activities and detections per day and classifier, or per day and the columns ``by``."""
+    return _measured(
+        s, _with_band(s, s.fact_activity_sit_full), ("date_key", *by), where,
         F.count_distinct("record_identity").alias("activities"), F.count(F.lit(1)).alias("detections"))
 
 
@@ -318,7 +335,6 @@ def location_hotspots(s) -> DataFrame:
 
 def removable_media_activity(s) -> DataFrame:
     names = [n.lower() for n in REMOVABLE_MEDIA_ACTIVITIES]
-    from dataward.functions.text import folder_of
     acts = (s.acts.where(F.lower(F.col("activity")).isin(*names))
             .select("record_identity", F.col("user_address").alias("address"), "activity",
                     folder_of(F.col("file_path")).alias("folder_path")))
@@ -347,11 +363,10 @@ def device_evidence(s) -> DataFrame:
 
 def activity_pivot(s) -> DataFrame:
     """Distinct SIT-bearing activities per day, one column per workload key."""
-    f = s.fact_activity_sit_full.join(s.dim_workload().select("workload_id", "workload_key"),
-                                      "workload_id", "left")
-    f = f.withColumn("_w", F.regexp_replace("workload_key", " ", "_"))
+    f = s.fact_activity_sit_full.withColumn("_w", F.regexp_replace("workload_key", " ", "_"))
     # Spark finds the pivot values itself: the distinct workloads, a dimension-sized set
-    pivoted = f.where("_w IS NOT NULL").groupBy(F.col("date_key").alias("_dk")).pivot("_w").agg(F.count_distinct("record_identity"))
+    pivoted = (f.where("_w IS NOT NULL").groupBy(F.col("date_key").alias("_dk")).pivot("_w")
+               .agg(F.count_distinct("record_identity")))
     total = f.groupBy("date_key").agg(F.count_distinct("record_identity").alias("total"))
     out = total.join(pivoted, total["date_key"].eqNullSafe(pivoted["_dk"]), "left").drop("_dk")
     values = [c for c in out.columns if c not in ("date_key", "total")]
@@ -370,7 +385,6 @@ def drill_evidence(s, preset: str = "classifier", value=None) -> DataFrame:
     """
     if preset not in DRILL_PRESETS:
         raise ValueError(f"preset must be one of {DRILL_PRESETS}")
-    from dataward.functions.text import folder_of
     f = s.fact_activity_sit_full
     attr = {"user": F.col("user_address"), "day": F.col("date_key").cast("string"),
             "classifier": F.col("sit_key"), "domain": F.col("target_domain_d"),

@@ -31,8 +31,6 @@ from dataward.operators import detections as D
 from dataward.operators import reference as R
 from dataward.functions.jsontext import text_list
 
-# Directory mappings up to this many addresses are broadcast to the activity scan.
-
 # Detail columns of fact_activity_detail and the raw keys each is taken from, in
 # order of preference; columns of the activity table are used first when present.
 DETAIL_COLUMNS = {
@@ -81,7 +79,7 @@ BASE_KEY = ("date_key", "sit_key", "workload_id", "activity_type_id")
 # Columns of each detection row copied from its activity.
 DETECTION_CARRY = (
     "record_identity", "activity_id", "page_path", "page_offset", "date_key", "user_id",
-    "user_address", "department_id", "department", "division", "workload_id", "activity_type_id",
+    "user_address", "department_id", "department", "division", "workload_id", "workload_key", "activity_type_id",
     "location_id", "target_domain_id", "target_domain_d", "activity", "is_egress",
 )
 
@@ -91,6 +89,18 @@ def department_key(department: Column, division: Column) -> Column:
                                                 F.lower(division), F.lit("|")))
 
 
+def _uses_ai() -> Column:
+    """Whether any field on AI assistants is set."""
+    return F.coalesce(*[F.col(c).cast("string") for c in AI_FIELDS + AI_FLAGS]).isNotNull()
+
+
+def _detail(acts: DataFrame, name: str) -> Column:
+    """A detail column's value: the table's own column if it has one, else the first raw key with text."""
+    own = [F.col(name).cast("string")] if name in acts.columns else []
+    raw = [F.get_json_object(F.col("extra_json"), f"$.{k}") for k in DETAIL_COLUMNS[name]]
+    return F.coalesce(*map(blank_to_null, own + raw))
+
+
 def rollup(fact: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Daily SIT rollup by the base key plus ``extra`` keys (detection rows, sums)."""
     return fact.groupBy(*BASE_KEY, *extra).agg(
@@ -254,20 +264,17 @@ class ActivityStar:
             F.lit(0).cast("bigint").alias("attachment_count"))
 
     def fact_copilot_interaction(self) -> DataFrame:
-        present = F.lit(False)
-        for c in AI_FIELDS + AI_FLAGS:
-            present = present | F.col(c).isNotNull()
-        return self.unique.where(present).select("record_identity", *AI_FIELDS, *AI_FLAGS)
+        return self.unique.where(_uses_ai()).select("record_identity", *AI_FIELDS, *AI_FLAGS)
+
+    @property
+    def ai_acts(self) -> DataFrame:
+        """Activities with an AI assistant, with the agents that the record names."""
+        return self.acts.where(_uses_ai()).withColumns(
+            {c: _detail(self.acts, c) for c in ("agent_id", "agent_name", "target_agent_id", "target_agent_name")})
 
     def fact_activity_detail(self) -> DataFrame:
         u = self.unique
-        cols = []
-        for name, keys in DETAIL_COLUMNS.items():
-            options = []
-            if name in u.columns:
-                options.append(blank_to_null(F.col(name).cast("string")))
-            options += [blank_to_null(F.get_json_object(F.col("extra_json"), f"$.{k}")) for k in keys]
-            cols.append(F.coalesce(*options).alias(name))
+        cols = [_detail(u, name).alias(name) for name in DETAIL_COLUMNS]
         known = sorted({k for keys in DETAIL_COLUMNS.values() for k in keys})
         rest = F.map_filter(F.from_json("extra_json", "map<string,variant>"), lambda k, _: ~k.isin(*known))
         unknown = F.when(F.size(rest) > 0, F.to_json(rest))
