@@ -431,31 +431,38 @@ class ContentModel:
         return allf.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def record_lookup(content: DataFrame, url=None, url_like=None, doc_id=None, site_prefix=None,
-                  page_file=None, tag=None, workload=None, limit: int = 50) -> DataFrame:
-    """Content records matching all given filters, in page order, with their raw record as JSON."""
+def _looked_up(index: DataFrame, limit: int, url=None, url_like=None, doc_id=None, site_prefix=None,
+               page_file=None, tag=None, workload=None) -> DataFrame:
+    """The first ``limit`` index rows (0: all) that match every given filter, in page order.
+
+    One of the first five filters is required, so that a lookup never returns the whole index.
+    """
     if all(v is None for v in (url, url_like, doc_id, site_prefix, page_file)):
         raise ValueError("give at least one of url, url_like, doc_id, site_prefix, page_file")
-    cond = F.lit(True)
-    if url is not None:
-        cond = cond & (F.col("file_url") == url)
+    hits = index
+    for column, value in (("file_url", url), ("doc_id", doc_id), ("page_file", page_file), ("tag_name", tag),
+                          ("workload", workload)):
+        if value is not None:
+            hits = hits.where(F.col(column) == value)
     if url_like is not None:
-        cond = cond & F.col("file_url").like(url_like)
-    if doc_id is not None:
-        cond = cond & (F.col("doc_id") == doc_id)
+        hits = hits.where(F.col("file_url").like(url_like))
     if site_prefix is not None:
-        cond = cond & F.col("location").startswith(F.lit(site_prefix))
-    if page_file is not None:
-        cond = cond & (F.col("page_file") == page_file)
-    if tag is not None:
-        cond = cond & (F.col("tag_name") == tag)
-    if workload is not None:
-        cond = cond & (F.col("workload") == workload)
-    raw = F.to_json(F.struct(*content.columns)).alias("raw_record")
-    hits = content_record_index(content, raw).where(cond).orderBy("page_file", "page_offset", "file_url")
+        hits = hits.where(F.col("location").startswith(F.lit(site_prefix)))
+    hits = hits.orderBy("page_file", "page_offset", "file_url")
     return hits.limit(limit) if limit else hits
 
 
+def lookup_index(content: DataFrame, limit: int = 50, **filters) -> DataFrame:
+    """Index rows of the content records that match all given filters, in page order."""
+    return _looked_up(content_record_index(content), limit, **filters)
+
+
+def record_lookup(content: DataFrame, limit: int = 50, **filters) -> DataFrame:
+    """Content records that match all given filters, in page order, with their raw record as JSON."""
+    raw = F.to_json(F.struct(*content.columns)).alias("raw_record")
+    return _looked_up(content_record_index(content, raw), limit, **filters)
+
+
 def content_activity_overlap(index: DataFrame, activities: DataFrame, detections: DataFrame) -> DataFrame:
     """Per content location: inventoried files, those seen in activity, their activities and detections.
 

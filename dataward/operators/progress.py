@@ -33,11 +33,11 @@ EWMA_ALPHA = 0.4
 MAX_ETA_SECONDS = 2_592_000.0  # 30 days
 CHUNK_SECONDS = 3600
 
-_STEP_SCHEMA = T.StructType([
-    T.StructField("_sid", T.LongType()), T.StructField("_a", T.DoubleType()),
-    T.StructField("_b", T.DoubleType()), T.StructField("_src_set", T.StringType()),
+# what a chunk's pass adds to each sample
+_STEP_FIELDS = [
+    T.StructField("_a", T.DoubleType()), T.StructField("_b", T.DoubleType()), T.StructField("_src_set", T.StringType()),
     T.StructField("_ez", T.DoubleType()), T.StructField("_src_unset", T.StringType()),
-])
+]
 
 
 def _chunk_steps(alpha: float):
@@ -49,7 +49,7 @@ def _chunk_steps(alpha: float):
         pdf = pdf.sort_values(["_t", "_sid"])
         a, b, ez = 1.0, 0.0, None
         rows = []
-        for sid, kind, w in zip(pdf["_sid"], pdf["_kind"], pdf["_w"]):
+        for kind, w in zip(pdf["_kind"], pdf["_w"]):
             if kind == "window":
                 a, b = keep * a, alpha * w + keep * b
                 src_set = "window"
@@ -67,8 +67,8 @@ def _chunk_steps(alpha: float):
                 src_set = src_unset = "cumulative"
             else:
                 src_set = src_unset = "none"
-            rows.append((sid, a, b, src_set, ez, src_unset))
-        return pd.DataFrame(rows, columns=[f.name for f in _STEP_SCHEMA.fields])
+            rows.append((a, b, src_set, ez, src_unset))
+        return pdf.assign(**pd.DataFrame(rows, columns=[f.name for f in _STEP_FIELDS], index=pdf.index))
     return steps
 
 
@@ -98,9 +98,9 @@ def throughput_eta(samples: DataFrame, keys: list[str], window_seconds: float =
             .when((span > 0) & (delta > 0), "warmup").otherwise("none"))
     looked = looked.withColumns({"_kind": kind, "_w": F.when(span > 0, delta / span)})
 
-    steps = (looked.select(*keys, "_chunk", "_t", "_sid", "_kind", "_w")
-             .groupBy(*keys, "_chunk").applyInPandas(_chunk_steps(alpha), _STEP_SCHEMA))
-    rows = looked.join(steps, "_sid")
+    looked = looked.drop("_old", "_halo")
+    rows = looked.groupBy(*keys, "_chunk").applyInPandas(
+        _chunk_steps(alpha), T.StructType(looked.schema.fields + _STEP_FIELDS))
 
     # one summary per chunk: the state it hands on, folded in time order per key
     last = F.max_by(F.struct("_a", "_b", "_ez"), F.struct("_t", "_sid"))

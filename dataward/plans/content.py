@@ -93,12 +93,19 @@ def executive_findings(spark: SparkSession, root: str, k: int = 10) -> DataFrame
     return model(spark, root).executive_findings(k)
 
 
-def record_lookup(spark: SparkSession, root: str, url=None, url_like=None, doc_id=None, site_prefix=None,
-                  page_file=None, tag=None, workload=None, limit: int = 50) -> DataFrame:
+def record_lookup(spark: SparkSession, root: str, limit: int = 50, **filters) -> DataFrame:
     """The first ``limit`` content records of a URL, URL pattern, document, site or page; one of these is required."""
-    content = tables(spark, root).content_records
-    return C.record_lookup(content, url=url, url_like=url_like, doc_id=doc_id,
-                           site_prefix=site_prefix, page_file=page_file, tag=tag, workload=workload, limit=limit)
+    return C.record_lookup(tables(spark, root).content_records, limit, **filters)
+
+
+def lookup_index(spark: SparkSession, root: str, limit: int = 50, **filters) -> DataFrame:
+    """As ``record_lookup``, but the index rows only."""
+    return C.lookup_index(tables(spark, root).content_records, limit, **filters)
+
+
+def file_share_index(spark: SparkSession, root: str) -> DataFrame:
+    """The first index rows of the agency's file-share sites."""
+    return lookup_index(spark, root, site_prefix="https://files.agency.example/sites/")
 
 
 def web_records(spark: SparkSession, root: str) -> DataFrame:
