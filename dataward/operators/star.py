@@ -80,7 +80,7 @@ BASE_KEY = ("date_key", "sit_key", "workload_id", "activity_type_id")
 DETECTION_CARRY = (
     "record_identity", "activity_id", "page_path", "page_offset", "date_key", "user_id",
     "user_address", "department_id", "department", "division", "workload_id", "workload_key", "activity_type_id",
-    "location_id", "target_domain_id", "target_domain_d", "activity", "is_egress",
+    "location_id", "target_domain_id", "target_domain_d", "activity", "activity_group", "policy_rule_id", "is_egress",
 )
 
 
@@ -185,6 +185,13 @@ class ActivityStar:
         self.resolved.write.mode("errorifexists").parquet(f"{folder}/detections")
         self.__dict__["resolved"] = spark.read.parquet(f"{folder}/detections")
 
+    def where(self, condition: Column | str) -> "ActivityStar":
+        """The star of those activities alone that meet ``condition``, on columns that detections carry too."""
+        part = ActivityStar(self.t, self.strip_prefixes, self.division_parent, reference=self)
+        acts = self.acts.where(condition)
+        part.__dict__.update(acts=acts, unique=acts, resolved=self.resolved.where(condition))
+        return part
+
     def enrich_users(self) -> DataFrame:
         return self.acts.select("record_identity", F.col("user_address").alias("address"),
                                 "department", "division", "department_id")

@@ -5,10 +5,12 @@ one row per written table with its row count, read back from the written files.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dataward.functions.timeparse import parse_event_time
 from dataward.operators import activity as A
@@ -16,16 +18,11 @@ from dataward.operators import content as C
 from dataward.operators import content_dims as CD
 from dataward.operators import unified as U
 from dataward.operators.reference import risk_register_full
+from dataward.operators.star_schema import STAR_SCHEMA, conform, key_conformance
 from dataward.plans.context import fresh_star, tables
 from dataward.session import shared_work_dir
 
-STAR_TABLES = (
-    "dim_date", "dim_department", "dim_user", "dim_sit", "dim_activity_type", "dim_workload", "dim_location",
-    "dim_file", "dim_policy", "dim_domain", "dim_email_address", "dim_app_identity", "dim_source_page",
-    "fact_activity", "fact_activity_sit", "fact_policy_activity", "fact_email_recipient", "fact_email_detail",
-    "fact_copilot_interaction", "fact_activity_detail", "agg_department_sit_day", "agg_user_sit_day",
-    "agg_location_sit_day", "agg_activity_type_sit_day", "agg_domain_sit_day", "activity_record_index",
-)
+STAR_TABLES = tuple(STAR_SCHEMA)
 
 REQUIRED_INPUTS = ("activity_records", "page_manifest", "risk_register", "sit_names", "excluded_sits",
                    "user_directory")
@@ -72,21 +69,63 @@ def star_warehouse_build(spark: SparkSession, root: str, out_dir: str | None = N
     detections are staged in the run folder; every star table is written (even
     when empty), then ``schema.json``, then the conversion manifest last.
     """
-    t = tables(spark, root)
-    _check_inputs(spark, t, REQUIRED_INPUTS)
-    run = out_dir or shared_work_dir(spark, "star")
-    s = fresh_star(spark, root)
-    s.materialize(f"{run}/staging")
+    run, s = _staged_star(spark, root, out_dir, "star")
     schemas = {}
     for name in STAR_TABLES:
         df = s.activity_record_index(processed_at) if name == "activity_record_index" else getattr(s, name)()
-        schemas[name] = df.schema
-        df.write.mode("errorifexists").parquet(f"{run}/{name}")
+        schemas[name] = _write_table(df, run, name)
     _write_schema(spark, run, schemas)
     s.conversion_audit().write.mode("errorifexists").parquet(f"{run}/conversion_audit")
     return _counts(spark, run, STAR_TABLES + ("conversion_audit",))
 
 
+def _staged_star(spark: SparkSession, root: str, out_dir: str | None, name: str):
+    """A new run folder, and the star of the export with its activities and detections staged there."""
+    _check_inputs(spark, tables(spark, root), REQUIRED_INPUTS)
+    run = out_dir or shared_work_dir(spark, name)
+    s = fresh_star(spark, root)
+    s.materialize(f"{run}/staging")
+    return run, s
+
+
+def _write_table(df: DataFrame, run: str, name: str) -> StructType:
+    """Write a star table with its declared columns; returns its schema."""
+    table = conform(df, name)
+    table.write.mode("errorifexists").parquet(f"{run}/{name}")
+    return table.schema
+
+
+REPORT_TABLES = tuple(name for name in STAR_TABLES if name.startswith(("dim_", "fact_", "agg_")))
+
+
+def report_projection(spark: SparkSession, root: str, out_dir: str | None = None, days: int = 7) -> DataFrame:
+    """Write the star that a report imports: dimensions and rollups whole, facts of the latest ``days`` days.
+
+    The window ends at the latest day of the data; undated activities are outside it.  The
+    manifest, which is the result, is written last.
+    """
+    if days <= 0:
+        raise ValueError("days must be positive")
+    run, s = _staged_star(spark, root, out_dir, "report-star")
+    latest = s.acts.agg(F.max("date_key")).first()[0]
+    first = latest and int((dt.datetime.strptime(str(latest), "%Y%m%d") - dt.timedelta(days - 1)).strftime("%Y%m%d"))
+    recent = s.where(F.col("date_key") >= F.lit(first).cast("bigint"))
+    for name in REPORT_TABLES:
+        _write_table(getattr(recent if name.startswith("fact_") else s, name)(), run, name)
+    counts = _counts(spark, run, REPORT_TABLES)
+    counts.select("table_name", F.col("table_name").startswith("fact_").alias("is_windowed"), "row_count") \
+        .write.mode("errorifexists").parquet(f"{run}/manifest")
+    return spark.read.parquet(f"{run}/manifest")
+
+
+def star_conformance(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the star with its declared schema, then count each foreign key's nulls and orphans."""
+    run, s = _staged_star(spark, root, out_dir, "star-check")
+    schemas = {name: _write_table(getattr(s, name)(), run, name) for name in REPORT_TABLES}
+    _write_schema(spark, run, schemas)
+    return key_conformance({name: spark.read.parquet(f"{run}/{name}") for name in REPORT_TABLES})
+
+
 def unified_tables(spark: SparkSession, root: str) -> dict:
     """The flat tables with the event time that partitions each."""
     t = tables(spark, root)

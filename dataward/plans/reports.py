@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dataward.operators import measures as M
+from dataward.operators import report_slice as R
 from dataward.plans.context import star
 
 
@@ -51,3 +52,8 @@ sensitive_egress_by_domain = _report("sensitive_egress_by_domain")
 def drill_summary(spark: SparkSession, root: str, preset: str = "classifier", value=None) -> DataFrame:
     """SIT by department summary of a drill-through."""
     return M.drill_summary(M.drill_evidence(star(spark, root), preset, value))
+
+
+def report_slice(spark: SparkSession, root: str, **filters) -> DataFrame:
+    """Detection measures by day, policy rule and risk band, or by any other attributes."""
+    return R.report_slice(star(spark, root), **filters)
