@@ -10,7 +10,9 @@ from datetime import date, datetime
 import pytest
 
 from dataward.operators import measures as M
+from dataward.operators.report_slice import report_slice
 from dataward.operators.star import ActivityStar
+from dataward.operators.star_schema import STAR_SCHEMA, conform, key_conformance
 from dataward.sources.tables import Tables
 
 CARD, NAME = "11111111-aaaa-4aaa-8aaa-111111111111", "22222222-bbbb-4bbb-8bbb-222222222222"
@@ -190,3 +192,38 @@ def test_measures_of_filtered_rows(star):
     assert rows(M.activity_kpis(star, by=("department",), where="workload_key = 'exchange'"),
                 "department total_activities") == [("Sales", 1)]
     assert rows(M.policy_measures(star, by=(), where="date_key = 20240309"), "policy_match_count") == [(0,)]
+
+
+def test_slices_group_and_filter_by_any_attribute(star):
+    rows = lambda **kw: sorted(map(tuple, report_slice(star, **kw).collect()), key=str)
+    assert rows() == [(20240310, "Many cards", "Critical", 1, 1, 20, 180, 0, 0)]
+    by_name = dict(by=("sit_name",), exclude={})
+    assert rows(**by_name) == [("Card", 2, 2, 23, 207, 3, 0), ("Name", 1, 1, 2, 4, 0, 0)]
+    assert rows(**by_name, min_matches=3) == [("Card", 2, 2, 23, 207, 3, 0)]
+    assert rows(by=("activity_group",), include={"rule_name": [None]}, exclude={}) == [("Egress", 1, 2, 5, 31, 3, 0)]
+    with pytest.raises(ValueError):
+        report_slice(star, by=("colour",))
+
+
+def test_part_of_a_star_holds_the_facts_of_its_activities(star):
+    late = star.where("date_key >= 20240310")
+    assert [r.record_identity for r in late.fact_activity().collect()] == ["a2"]
+    assert [r.match_count for r in late.fact_activity_sit().collect()] == [20]
+
+
+def test_keys_without_a_dimension_row_are_reported(star):
+    tables = {name: conform(getattr(star, name)(), name) for name in STAR_SCHEMA if not name.startswith("activity_")}
+    tables["dim_sit"] = tables["dim_sit"].where("sit_name = 'Name'")
+    tables["agg_user_sit_day"] = tables["agg_user_sit_day"].limit(0)
+    got = {(r.table_name, r.column_name): (r.dimension, r.row_count, r.null_count, r.orphan_count)
+           for r in key_conformance(tables).collect()}
+    assert len(got) == 32
+    assert got["fact_activity_sit", "sit_key"] == ("dim_sit", 3, 0, 2)
+    assert got["fact_activity", "date_key"] == ("dim_date", 3, 1, 0)
+    assert got["agg_domain_sit_day", "target_domain_id"] == ("dim_domain", 3, 0, 0)
+    assert got["agg_user_sit_day", "user_id"] == ("dim_user", 0, 0, 0)
+
+
+def test_conformed_tables_fill_missing_columns_with_null(spark):
+    got = conform(spark.sql("SELECT 'Law' AS department, 1 AS extra, 7 AS department_id"), "dim_department")
+    assert got.columns == ["department_id", "department", "division"] and tuple(got.first()) == (7, "Law", None)
