@@ -25,7 +25,6 @@ from dataward.llm.words import mix
 
 WINDOW = 2048
 SHARD_TOKENS = 4_000_000
-QUERY_TERMS = 24
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
@@ -97,7 +96,7 @@ class _Shard:
 
     def __init__(self, docs: list[tuple[int, np.ndarray]], rarity: np.ndarray, mean_length: float, window: int,
                  sequence: int):
-        self.docs, self.rarity, self.window, self.sequence = docs, rarity, window, sequence
+        self.docs, self.window, self.sequence = docs, window, sequence
         self.rows: list[tuple] = []
         self.at = np.array([len(x) // window * window for _, x in docs])  # whole windows stand alone
         self.left = np.array([len(x) for _, x in docs]) - self.at
@@ -116,11 +115,8 @@ class _Shard:
         self.first = np.searchsorted(every[order], np.arange((1 << 16) + 1))
 
     def neighbours(self, seed: int) -> np.ndarray:
-        """Unused documents by BM25 score for the seed's rarest terms, best first."""
-        terms = self.terms[seed]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-self.rarity[terms], QUERY_TERMS)[:QUERY_TERMS]]
-        spans = [slice(self.first[t], self.first[t + 1]) for t in terms.tolist()]
+        """Unused documents by BM25 score for all terms of the seed, best first."""
+        spans = [slice(self.first[t], self.first[t + 1]) for t in self.terms[seed].tolist()]
         scores = np.bincount(np.concatenate([self.holders[s] for s in spans]),
                              np.concatenate([self.weights[s] for s in spans]), len(self.docs))
         found = np.flatnonzero(self.unused & (scores > 0))

@@ -84,6 +84,16 @@ def test_neighbours_fill_a_window_together(spark):
     assert sum(len(x) > 1 for x in mixed.values()) <= 1
 
 
+def test_all_terms_of_a_seed_count():
+    """One text shares the 30 rarest terms of the first, another its 100 more common ones."""
+    rarity = np.zeros(1 << 16, np.float32)
+    rarity[:30], rarity[30:130] = 2, 1
+    texts = [np.arange(130), np.arange(30), np.arange(30, 130)]
+    shard = packing._Shard([(i, x.astype(np.uint16)) for i, x in enumerate(texts)], rarity, 100, 2048, 0)
+    shard.unused[0] = False
+    assert shard.neighbours(0).tolist() == [2, 1]
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, "w " * (1 + i * 37 % 90), [None, "a", "b", "é", ""][i % 5] if i % 11 else "a") for i in range(3000)]
     docs = spark.createDataFrame([*rows, (5000, None, "a"), (5001, "w", "lone"), (None, "w w", "b")],
