@@ -3,7 +3,8 @@
 Every e-mail address, IP address, telephone, card, account or social-security
 number and titled person's name gets a replacement that looks alike: separators,
 letter case and length of numbers stay, card numbers keep a valid check digit, a
-name keeps title, gender and script.  A replacement depends on the key and the
+name keeps title, gender and script.  Where the same text names that person without
+the title, by whole name, surname or given name, the same replacement stands.  A replacement depends on the key and the
 entity only, so the same entity reads the same throughout the corpus.  A check over
 all distinct entities finds replacements that two of them share, or that name a
 real entity, and draws those anew.
@@ -23,9 +24,11 @@ _PHONE = (r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]
 _SSN = r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 _CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
 _IBAN = r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])"
-_HERS = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Госпожа)"
-_HIS = r"(?:Mr|Herr|Monsieur|Señor|Господин)"
-_PERSON = rf"(?<!\p{{L}})(?:{_HERS}|{_HIS})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+_HERS = r"(?:Mrs|Ms|Miss|Madam|Lady|Dame|Frau|Madame|Mme|Mademoiselle|Mlle|Señora|Señorita|Sra|Srta|Doña|Dra|Госпожа)"
+_HIS = r"(?:Mr|Sir|Lord|Herr|Monsieur|Señor|Sr|Don|Господин)"
+_TITLES = rf"(?:(?:{_HERS}|{_HIS}|Dr|Doctor|Doktor|Docteur|Doctora|Prof|Professor|Professeur|Profesor|Profesora|Доктор|Профессор)\.? )+"
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:[-'’]?\p{Lu}(?:['’]\p{Lu})?\p{Ll}+)*"
+_PERSON = rf"(?<!\p{{L}}){_TITLES}{_NAME}(?: {_NAME}){{0,2}}"
 ENTITY = "|".join((_EMAIL, _IP, _SSN, _CARD, _PHONE, _IBAN, _PERSON))
 
 # given names by script and gender, and syllables that surnames are made of
@@ -39,13 +42,14 @@ _SYLLABLES = {"latin": "ba be bo da de do fa fe ga go ha ka ke la le lo ma me mo
 
 def _kind(value: Column) -> Column:
     return (F.when(value.contains("@"), "email").when(value.rlike(f"^{_IP}$"), "ip")
-            .when(value.rlike(rf"^{_HERS}\b"), "woman").when(value.rlike(rf"^{_HIS}\b"), "man").otherwise("number"))
+            .when(value.rlike(rf"^{_HERS}\b"), "woman").when(value.rlike(rf"^{_HIS}\b"), "man")
+            .when(value.rlike(f"^{_TITLES}"), "person").otherwise("number"))
 
 
 def _canonical(value: Column) -> Column:
     """What two spellings of one entity have in common."""
-    return (F.when(value.contains("@"), F.lower(value)).when(value.rlike(r"^\p{L}+\.? \p{Lu}\p{Ll}"),
-                                                             F.regexp_replace(value, r"^\p{L}+\.? ", ""))
+    return (F.when(value.contains("@"), F.lower(value)).when(value.rlike(f"^{_TITLES}"),
+                                                             F.regexp_replace(value, f"^{_TITLES}", ""))
             .when(value.rlike(f"^{_IP}$"), value).otherwise(F.regexp_replace(value, "[^0-9A-Z]", "")))
 
 
@@ -104,11 +108,13 @@ def _ip(value: Column, key: str, attempt: Column) -> Column:
 
 
 def _person(value: Column, key: str, attempt: Column) -> Column:
-    title = F.regexp_extract(value, r"^\p{L}+\.?", 0)
+    title = F.rtrim(F.regexp_extract(value, f"^{_TITLES}", 0))
     names = F.split(_canonical(value), " ")
     digest = _digest(key, "surname", F.element_at(names, -1), attempt)
     given = _digest(key, "given", F.element_at(names, 1), F.lit(0))
-    hers, cyrillic = value.rlike(rf"^{_HERS}\b"), value.rlike(r"\p{IsCyrillic}$")
+    # a title such as Dr tells no gender
+    hers = value.rlike(rf"^{_HERS}\b") | (~value.rlike(rf"^{_HIS}\b") & (F.substring(given, 1, 1) < "8"))
+    cyrillic = value.rlike(r"\p{IsCyrillic}$")
 
     def name(script: str) -> Column:
         first = F.when(hers, _pick(_GIVEN[f"{script}_f"], given, 1)).otherwise(_pick(_GIVEN[f"{script}_m"], given, 1))
@@ -122,7 +128,26 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     """The replacement of one entity; each ``attempt`` gives another."""
     kind = _kind(value)
     return (F.when(kind == "email", _email(value, key, attempt)).when(kind == "ip", _ip(value, key, attempt))
-            .when(kind.isin("woman", "man"), _person(value, key, attempt)).otherwise(_number(value, key, attempt)))
+            .when(kind.isin("woman", "man", "person"), _person(value, key, attempt)).otherwise(_number(value, key, attempt)))
+
+
+def _names(person: Column) -> Column:
+    """The ways to mention a titled person without the title: the whole name, the surname and the given name."""
+    name = _canonical(person)
+    return F.array(name, F.substring_index(name, " ", -1), F.substring_index(name, " ", 1))
+
+
+def _with_mentions(entities: Column) -> Column:
+    """A pattern of all entities of a text and the later mentions of its persons, longest names first."""
+    names = F.array_distinct(F.flatten(F.transform(F.filter(entities, _is_person), _names)))
+    longest = F.transform(F.sort_array(F.transform(names, lambda n: F.struct(F.length(n).alias("n"), n.alias("name"))), False),
+                          lambda x: x["name"])
+    return F.when(F.size(names) > 0, F.concat(F.lit(f"{ENTITY}|(?<!\\p{{L}})(?:"), F.array_join(longest, "|"),
+                                              F.lit(r")(?!\p{L}|[-'’]\p{Lu})"))).otherwise(F.lit(ENTITY))
+
+
+def _is_person(value: Column) -> Column:
+    return value.rlike(f"^{_TITLES}")
 
 
 def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -149,10 +174,20 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
             *[docs[c] for c in docs.columns],
             F.struct(found.alias("values"), F.col(f"{extra}_map").alias("attempts")).alias(extra))
     values, attempts = F.col(f"{extra}.values"), F.col(f"{extra}.attempts")
-    drawn = F.transform(values, lambda v: surrogate(v, key, F.coalesce(F.get(
-        F.array(F.try_element_at(attempts, v)), F.lit(0)), F.lit(0))))
+
+    def new(value: Column) -> Column:
+        return surrogate(value, key, F.coalesce(F.get(F.array(F.try_element_at(attempts, value)), F.lit(0)), F.lit(0)))
+
+    pattern = _with_mentions(values)
+    persons = F.filter(values, _is_person)
+    mentions = F.flatten(F.zip_with(persons, F.transform(persons, new), lambda p, q: F.zip_with(
+        _names(p), _names(q), lambda a, b: F.struct(a.alias("old"), b.alias("new")))))
+    every = F.when(F.exists(values, _is_person), F.regexp_extract_all(text, pattern, F.lit(0))).otherwise(values)
+    # the one-element array has the mentions worked out once a text
+    drawn = F.get(F.transform(F.array(mentions), lambda known: F.transform(every, lambda v: F.coalesce(
+        F.get(F.filter(known, lambda m: m["old"] == v), F.lit(0))["new"], new(v)))), F.lit(0))
     # what stands between the entities, and the surrogates in their places
-    rebuilt = F.array_join(F.zip_with(F.split(text, ENTITY, -1), drawn,
+    rebuilt = F.array_join(F.zip_with(F.split(text, pattern, -1), drawn,
                                       lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     return marked.select(*[F.when(F.size(values) > 0, rebuilt).otherwise(text).alias(c) if c == text_col else F.col(c)
                            for c in docs.columns])
