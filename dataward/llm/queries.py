@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dataward.llm import huffman, jaccard, mixing, neighbours, packing, ranking, rules, secrets, surrogates
+from dataward.llm import huffman, jaccard, minhash, mixing, neighbours, packing, ranking, rules, secrets, surrogates
 from dataward.llm.tokens import tokenizer_file
 from dataward.session import shared_work_dir
 
@@ -84,3 +84,9 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                          ranking.quality_score(model)(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ranking.THRESHOLD).cast("int"))
+
+
+def first_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Classes of documents that share four fifths of their four-word shingles, and the first one of each to keep."""
+    classes = minhash.near_duplicate_classes(_table(spark, root, "documents"), words=4)
+    return classes.withColumn("kept", F.col("doc_id") == F.col("component_id"))
