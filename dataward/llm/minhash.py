@@ -8,8 +8,10 @@
 
 So that large groups of near copies do not meet in all pairs, every set is first held
 against the first one of each of its buckets, and linked to the most similar.  This
-joins most copies to classes.  Only buckets that still hold several classes are then
-searched for further links, between members of different classes.
+joins most copies to classes.  Buckets that still hold several classes are searched for
+alike sets in different ones.  No pairs leave that search: it tells which classes may
+belong together, and each such field of classes is then compared in full where its
+texts are, which yields no more links than it has sets.
 """
 
 from __future__ import annotations
@@ -31,8 +33,9 @@ HASHES = 128
 BATCH = 16
 MISS_PROBABILITY = 1e-6
 BLOCK = 2048  # members of a bucket that one task compares with as many others
-HELD = 512  # sets kept in memory while others are confirmed against them
-SENT = 8192  # sets confirmed by one task against those
+SENT = 8192  # sets that one task compares with the first one of their bucket
+FIELD_SHINGLES = 3_000_000  # shingles that one task holds to compare classes in full
+BROADCAST_ROWS = 500_000
 
 _SET = ["n_shingles", "set_a", "set_b"]
 _WORDS = HASHES // 4
@@ -59,13 +62,13 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: str = "0
 
     buckets = staged(_buckets(firsts), "minhash-buckets")
     pairs = staged(buckets.where("id != first").select("id", F.col("first").alias("other")).distinct(), "first-pairs")
-    nearest = _alike(pairs, firsts, floors).groupBy("id").agg(F.max_by("other", F.struct("agreeing", "other"))
-                                                               .alias("other"))
-    links = staged(_confirmed(nearest.withColumn("host", F.col("other")), texts, words, least), "first-links")
+    nearest = _alike(pairs, firsts, floors).groupBy("id").agg(
+        F.max_by("other", F.struct("agreeing", "other")).alias("other"))
+    links = staged(_confirmed(staged(nearest, "nearest"), texts, words, least), "first-links")
 
     classes = connected(spark, links)
-    apart = staged(_between_classes(buckets, classes, firsts, floors), "open-pairs")
-    more = _confirmed(apart, texts, words, least).unionByName(_texts_of_one_id(known, firsts))
+    alike = staged(_alike_classes(buckets, classes, firsts, floors), "alike-classes")
+    more = _links_between(alike, firsts, texts, words, least).unionByName(_texts_of_one_id(known, firsts))
     classes = connected(spark, staged(links.unionByName(more), "links"))
 
     found = firsts.join(classes, "id", "left").select(*_SET, F.coalesce("component", "id").alias("component"))
@@ -155,8 +158,46 @@ def _pruned(one: np.ndarray, other: np.ndarray, floors: list[int]) -> tuple[np.n
     return left, equal
 
 
-def _between_classes(buckets: DataFrame, classes: DataFrame, firsts: DataFrame, floors: list[int]) -> DataFrame:
-    """Pairs (id, other) of alike sets in different classes, with the class of ``other`` as ``host``.
+def _confirmed(nearest: DataFrame, texts: DataFrame, words: int, least: Fraction) -> DataFrame:
+    """The pairs (id, other), one for each id, whose full shingle sets are similar enough."""
+    parts = nearest.groupBy("other").agg(F.ceil(F.count("*") / SENT).alias("parts"))
+    part = lambda number: F.xxhash64("other", number)
+    sent = nearest.join(parts, "other").select(part(F.pmod(F.xxhash64("id"), "parts")).alias("task"), "id", "other")
+    first = parts.select("other", F.explode(F.expr("sequence(0, parts - 1)")).alias("number")).select(
+        part(F.col("number")).alias("task"), F.col("other").alias("id"), F.lit(None).cast("long").alias("other"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, held = None, {}
+        for batch in batches:
+            found = []
+            tasks, ids, others = (batch[c].to_pylist() for c in ("task", "id", "other"))
+            for start, stop in text_slices(batch["text"]):
+                sets = shingle_sets(batch["text"].slice(start, stop - start), words)
+                for i, shingles in zip(range(start, stop), sets, strict=True):
+                    if tasks[i] != task:
+                        task, held = tasks[i], {}
+                    if others[i] is None:
+                        held.setdefault(ids[i], []).append(shingles)
+                    elif any(_similar(shingles, x, least) for x in held[others[i]]):
+                        found.append((ids[i], others[i]))
+            yield _pairs(found)
+
+    return (_with_texts(sent.unionByName(first), texts, nearest).repartition("task")
+            .sortWithinPartitions("task", F.col("other").isNotNull())
+            .select("task", "id", "other", "text").mapInArrow(compare, "id long, other long"))
+
+
+def _with_texts(rows: DataFrame, texts: DataFrame, counted: DataFrame) -> DataFrame:
+    """``rows`` with the texts of their ids; few rows travel to the texts, many meet them halfway."""
+    return texts.join(F.broadcast(rows) if counted.count() <= BROADCAST_ROWS else rows, "id")
+
+
+def _pairs(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["id", "other"])
+
+
+def _alike_classes(buckets: DataFrame, classes: DataFrame, firsts: DataFrame, floors: list[int]) -> DataFrame:
+    """(id, class, with): sets alike to some of another class, and a class that theirs may belong with.
 
     A bucket with more than ``BLOCK`` sets is cut into blocks, and each two blocks meet in a task.
     """
@@ -165,11 +206,9 @@ def _between_classes(buckets: DataFrame, classes: DataFrame, firsts: DataFrame,
     several = labelled.groupBy("band", "minima").agg(
         F.min("class").alias("low"), F.max("class").alias("high"), F.ceil(F.count("*") / BLOCK).alias("blocks")) \
         .where("low < high").select("band", "minima", "blocks")
-    block = F.pmod(F.xxhash64("id"), "blocks")
-    met = labelled.join(several, ["band", "minima"]).select("*", block.alias("block")).select(
-        "*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("with")).select(
-        F.xxhash64("band", "minima", F.least("block", "with"), F.greatest("block", "with")).alias("task"),
-        "id", "class")
+    met = labelled.join(several, ["band", "minima"]).select("*", F.pmod(F.xxhash64("id"), "blocks").alias("block")) \
+        .select("*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("with")).select(
+        F.xxhash64("band", "minima", F.least("block", "with"), F.greatest("block", "with")).alias("task"), "id", "class")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, held = None, []
@@ -177,73 +216,109 @@ def _between_classes(buckets: DataFrame, classes: DataFrame, firsts: DataFrame,
             tasks = batch["task"].to_numpy()
             columns = (batch["id"].to_numpy(), batch["class"].to_numpy(), _minima(batch["signature"]))
             edges = [0, *(np.flatnonzero(np.diff(tasks)) + 1).tolist(), len(tasks)]
+            found = []
             for a, b in zip(edges, edges[1:], strict=False):
-                if a == b:
-                    continue
-                if tasks[a] != task:
-                    yield _class_pairs(held, floors)
+                if a < b and tasks[a] != task:
+                    found += _alike_members(held, floors)
                     task, held = tasks[a], []
                 held.append([c[a:b] for c in columns])
-        yield _class_pairs(held, floors)
+            yield _members(found)
+        yield _members(_alike_members(held, floors))
 
     return (met.join(firsts.select("id", "signature"), "id").repartition("task").sortWithinPartitions("task")
-            .mapInArrow(compare, "id long, other long, host long").distinct())
-
-
-def _class_pairs(held: list[list[np.ndarray]], floors: list[int]) -> pa.RecordBatch:
-    found: list[tuple[np.ndarray, ...]] = []
-    if held:
-        ids, classes, minima = (np.concatenate(x) for x in zip(*held, strict=True))
-        # smaller classes first: each set meets all of later classes, and the largest class is only searched
-        _, number, size = np.unique(classes, return_inverse=True, return_counts=True)
-        place = size[number] * len(size) + number
-        order = np.argsort(place, kind="stable")
-        ids, classes, minima = ids[order], classes[order], minima[order]
-        ends = np.searchsorted(place[order], place[order], "right")
-        for i in range(len(ids)):
-            after = int(ends[i])
-            if after < len(ids):
-                left, _ = _pruned(minima[i:i + 1], minima[after:], floors)
-                found.append((np.full(len(left), ids[i]), ids[after:][left], classes[after:][left]))
-    columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.empty(0, np.int64)] * 3
-    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["id", "other", "host"])
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, least: Fraction) -> DataFrame:
-    """The pairs (id, other) whose full shingle sets are similar enough.
-
-    Pairs with one ``host`` share tasks, so that a text is read once for many pairs.  A task
-    holds about ``HELD`` sets of ``other`` and is sent about ``SENT`` of ``id``, one after another.
+            .select("task", "id", "class", "signature")
+            .mapInArrow(compare, "id long, class long, with long").distinct())
+
+
+def _members(found: list[np.ndarray]) -> pa.RecordBatch:
+    columns = np.concatenate([np.empty((3, 0), np.int64), *found], axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["id", "class", "with"])
+
+
+def _alike_members(held: list[list[np.ndarray]], floors: list[int]) -> list[np.ndarray]:
+    """Members of a bucket alike to some of another class, and the smallest of the classes joined by such pairs."""
+    if not held:
+        return []
+    ids, classes, minima = (np.concatenate(x) for x in zip(*held, strict=True))
+    field, alike = classes.copy(), np.zeros(len(ids), bool)
+    for i in range(len(ids) - 1):
+        # two members already known to be alike to others of one field tell nothing new
+        open_ = classes[i + 1:] != classes[i]
+        if alike[i]:
+            open_ &= ~alike[i + 1:] | (field[i + 1:] != field[i])
+        others = i + 1 + np.flatnonzero(open_)
+        if len(others):
+            left, _ = _pruned(minima[i:i + 1], minima[others], floors)
+            if len(left):
+                together = np.append(others[left], i)
+                alike[together] = True
+                joined = np.isin(field, field[together])
+                field[joined] = field[joined].min()
+    return [np.stack([ids[alike], classes[alike], field[alike]])]
+
+
+def _links_between(alike: DataFrame, firsts: DataFrame, texts: DataFrame, words: int, least: Fraction) -> DataFrame:
+    """Links (id, other) that connect the classes with linked members, found on full shingle sets.
+
+    The classes that may belong together form a field.  A field with more than ``FIELD_SHINGLES``
+    is cut into blocks, and each two blocks meet in a task.
     """
-    hosts = pairs.groupBy("host").agg(F.ceil(F.count_distinct("other") / HELD).alias("held"),
-                                      F.ceil(F.count_distinct("id") / SENT).alias("sent")).where("held + sent > 2")
-    task = F.xxhash64("host", F.pmod(F.xxhash64("other"), F.coalesce("held", F.lit(1))),
-                      F.pmod(F.xxhash64("id"), F.coalesce("sent", F.lit(1))))
-    dealt = staged(pairs.join(hosts, "host", "left").select(task.alias("task"), "id", "other"), "confirmed-pairs")
-    none = F.lit(None).cast("array<long>")
-    rows = dealt.select("task", F.col("other").alias("id"), none.alias("others")).distinct().unionByName(
-        dealt.groupBy("task", "id").agg(F.collect_set("other").alias("others")))
+    fields = connected(alike.sparkSession, alike.select(F.col("class").alias("id"), F.col("with").alias("other")))
+    placed = staged(alike.select("id", "class").distinct()
+                    .join(fields.select(F.col("id").alias("class"), F.col("component").alias("field")), "class")
+                    .join(firsts.select("id", "n_shingles"), "id"), "class-fields")
+    blocks = placed.groupBy("field").agg(F.ceil(F.sum("n_shingles") / FIELD_SHINGLES).alias("blocks"))
+    rows = placed.join(blocks, "field").select("*", F.pmod(F.xxhash64("id"), "blocks").alias("block")).select(
+        "*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("with")).select(
+        F.xxhash64("field", F.least("block", "with"), F.greatest("block", "with")).alias("task"), "id", "class").distinct()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, held = None, {}
+        task, held = None, []
         for batch in batches:
             found = []
-            tasks, ids, others = (batch[c].to_pylist() for c in ("task", "id", "others"))
+            tasks, ids, classes = (batch[c].to_pylist() for c in ("task", "id", "class"))
             for start, stop in text_slices(batch["text"]):
                 sets = shingle_sets(batch["text"].slice(start, stop - start), words)
                 for i, shingles in zip(range(start, stop), sets, strict=True):
                     if tasks[i] != task:
-                        task, held = tasks[i], {}
-                    if others[i] is None:
-                        held.setdefault(ids[i], []).append(shingles)
-                    else:
-                        found += [(ids[i], other) for other in others[i]
-                                  if any(_similar(shingles, x, least) for x in held[other])]
-            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)],
-                                             ["id", "other"])
-
-    return (rows.join(texts, "id").repartition("task").sortWithinPartitions("task", F.col("others").isNotNull())
-            .mapInArrow(compare, "id long, other long"))
+                        found += _class_links(held, least)
+                        task, held = tasks[i], []
+                    held.append((ids[i], classes[i], shingles))
+            yield _pairs(found)
+        yield _pairs(_class_links(held, least))
+
+    return (_with_texts(rows, texts, placed).repartition("task").sortWithinPartitions("task")
+            .select("task", "id", "class", "text").mapInArrow(compare, "id long, other long"))
+
+
+def _class_links(held: list[tuple[int, int, np.ndarray]], least: Fraction) -> list[tuple[int, int]]:
+    """Links between sets of different classes, one for each two classes that they join."""
+    if len(held) < 2:
+        return []
+    ids, classes, sets = zip(*held, strict=True)
+    label, sizes = np.array(classes), np.array([len(x) for x in sets])
+    every = np.concatenate(sets)
+    order = np.argsort(every, kind="stable")
+    holders = np.repeat(np.arange(len(sets)), sizes)[order]
+    new = np.concatenate([[True], np.diff(every[order]) != 0])
+    starts = np.append(np.flatnonzero(new), len(every))
+    shingle = np.empty(len(every), np.int64)
+    shingle[order] = np.cumsum(new) - 1
+    links = []
+    for i, end in enumerate(np.cumsum(sizes).tolist()):
+        if (label == label[i]).all():
+            break
+        mine = shingle[end - sizes[i]:end]
+        spans = starts[mine + 1] - starts[mine]
+        ends = np.cumsum(spans)
+        both = np.bincount(holders[np.arange(ends[-1]) + np.repeat(starts[mine] - ends + spans, spans)],
+                           minlength=len(sets)) if len(mine) else np.zeros(len(sets), np.int64)
+        similar = both * least.denominator >= (sizes + sizes[i] - both) * least.numerator
+        for j in np.flatnonzero(similar & (label != label[i])).tolist():
+            if label[j] != label[i]:
+                links.append((ids[i], ids[j]))
+                label[label == label[j]] = label[i]
+    return links
 
 
 def _similar(one: np.ndarray, other: np.ndarray, least: Fraction) -> bool:

@@ -29,20 +29,20 @@ def plain_classes(rows, words, percent):
                    for (doc, _), s, x in zip(rows, sets, label, strict=True)), key=str)
 
 
-@pytest.mark.parametrize(("block", "held", "sent"), [(2048, 512, 8192), (8, 3, 5)])
-def test_equals_all_pairs(spark, monkeypatch, block, held, sent):
+@pytest.mark.parametrize(("block", "sent", "shingles"), [(2048, 8192, 3_000_000), (8, 5, 400)])
+def test_equals_all_pairs(spark, monkeypatch, block, sent, shingles):
     """Families of near copies of every degree, one of them large; small limits split its buckets and tasks."""
-    for name, value in (("BLOCK", block), ("HELD", held), ("SENT", sent)):
+    for name, value in (("BLOCK", block), ("SENT", sent), ("FIELD_SHINGLES", shingles)):
         monkeypatch.setattr(minhash, name, value)
     draw = random.Random(3)
     word = lambda: "".join(draw.choice("abcdefgh") for _ in range(4))
     rows = [(1000, None), (1001, ""), (1002, " \n"), (1003, "One two"), (1004, "one  TWO"), (None, "one two"),
             (1005, word()), (1005, word()), (1006, "x " * 9000), (1007, "x " * 5)]
     for family in range(12):
-        text = [word() for _ in range(draw.choice((6, 40, 200)))]
+        text = [word() for _ in range(100 if family == 0 else draw.choice((6, 40, 200)))]
         for _ in range(60 if family == 0 else 6):
             copy = list(text)
-            for _ in range(draw.randrange(1 + len(text) // 25)):
+            for _ in range(draw.randrange(1 + len(text) // (12 if family == 0 else 25))):
                 copy[draw.randrange(len(copy))] = word()
             rows.append((len(rows), " ".join(copy)))
     rows += rows[10:20]
