@@ -14,8 +14,10 @@ texts form a class.  Nothing is approximate:
 5. Linked representatives are joined to classes by repeated hooking to the
    smallest neighbour.
 
-A group found under one very frequent smallest shingle is split by a salt, and a
-group task emits links that connect its classes rather than every pair.
+A smallest shingle that very many sets have is split by a salt.  All its sets are
+first held against one of them; those that link form a class and need not look for
+one another again, only for groups that hold another class.  A group task emits links
+that connect its classes rather than every pair.
 """
 
 from __future__ import annotations
@@ -33,7 +35,8 @@ from dataward.llm.words import shingle_sets, text_slices
 
 SKETCH_CELLS = 1 << 21
 SKETCH_PIECES = 64
-GROUP_SIZE = 128
+GROUP_SHINGLES = 300_000
+BROADCAST_ROWS = 500_000
 _SHARED = 4
 
 
@@ -153,28 +156,48 @@ def _need_shared(least: Fraction) -> int:
 
 
 def _grouped(firsts: DataFrame) -> DataFrame:
-    """Representatives with the group each belongs to, about ``GROUP_SIZE`` in a group at most."""
-    crowded = (firsts.groupBy("smallest").count().where(F.col("count") > GROUP_SIZE)
-               .select("smallest", F.ceil(F.col("count") / GROUP_SIZE).alias("salts")))
-    salt = F.when(F.col("salts").isNotNull(), F.pmod(F.xxhash64("id"), "salts")).otherwise(F.lit(0))
+    """Representatives with their groups of about ``GROUP_SHINGLES``, and the ``pivot`` of a split smallest shingle."""
+    crowded = staged(firsts.groupBy("smallest").agg(
+        F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("salts"), F.min("id").alias("pivot"))
+        .where("salts > 1"), "crowded-shingles")
+    if crowded.count() <= BROADCAST_ROWS:  # so that no task gets all sets of one shingle
+        crowded = F.broadcast(crowded)
+    salt = F.coalesce(F.pmod(F.xxhash64("id"), "salts"), F.lit(0))
     return staged(firsts.join(crowded, "smallest", "left")
-                  .select("id", "n_shingles", "leading", F.xxhash64("smallest", salt).alias("group")), "set-groups")
+                  .select("id", "n_shingles", "leading", F.xxhash64("smallest", salt).alias("group"), "pivot"), "set-groups")
 
 
 def _links(texts: DataFrame, sets: DataFrame, words: int, least: Fraction) -> DataFrame:
     """Links (id, other) that connect all linked representatives."""
+    near = staged(_pivot_links(texts, sets, words, least), "pivot-links")
+    classes = connected(texts.sparkSession, near).withColumnRenamed("component", "class")
+    sets = staged(sets.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id")), "set-classes")
+    return near.unionByName(_compared(_open_groups(sets, least), texts, words, least))
+
+
+def _pivot_links(texts: DataFrame, sets: DataFrame, words: int, least: Fraction) -> DataFrame:
+    """Links of the sets under a split smallest shingle with one of them; each group task holds that one."""
+    split = sets.where("pivot IS NOT NULL")
+    pivots = split.select(F.col("pivot").alias("id"), "group", F.lit(0).alias("asks")).distinct()
+    asking = split.where("id != pivot").select("id", "group", F.lit(1).alias("asks"))
+    return _compared(pivots.unionByName(asking), texts, words, least)
+
+
+def _open_groups(sets: DataFrame, least: Fraction) -> DataFrame:
+    """(id, group, asks): the members of groups that may hold links, and the sets that ask them."""
     need = _need_shared(least)
-    tokens = sets.select("id", "group", "n_shingles", F.explode("leading").alias("token")).repartition("token")
-    in_two = tokens.groupBy("token").agg(F.min("id").alias("low"), F.max("id").alias("high")) \
+    tokens = sets.select("id", "group", "class", "n_shingles", F.explode("leading").alias("token")).repartition("token")
+    in_two = tokens.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")) \
         .where("low < high").select("token")
     common = staged(tokens.join(in_two, "token", "left_semi"), "common-shingles")
     matrix = common.groupBy("token", F.col("group").alias("other_group")).agg(
-        F.count("*").alias("holders"), F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"))
+        F.min("class").alias("low"), F.max("class").alias("high"),
+        F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"))
     sizes = (F.col("largest") * least.denominator >= F.col("n_shingles") * least.numerator) & \
         (F.col("n_shingles") * least.denominator >= F.col("smallest") * least.numerator)
     # a link is found from either end, so each set asks only its own and later groups
-    others = (F.col("group") < F.col("other_group")) | ((F.col("group") == F.col("other_group")) &
-                                                        (F.col("holders") > 1))
+    others = (F.col("group") <= F.col("other_group")) & ((F.col("low") != F.col("class")) |
+                                                         (F.col("high") != F.col("class")))
     open_groups = (common.join(matrix, "token").where(sizes & others)
                    .groupBy("id", "group", "other_group").count().where(F.col("count") >= need))
     open_groups = staged(open_groups.select("id", "group", "other_group"), "open-groups")
@@ -183,8 +206,11 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, least: Fraction) -> Da
                .select("id", "group", F.lit(0).alias("asks")))
     asking = open_groups.where(F.col("group") != F.col("other_group")).select(
         "id", F.col("other_group").alias("group"), F.lit(1).alias("asks"))
-    compared = members.unionByName(asking).join(texts, "id")
+    return members.unionByName(asking)
+
 
+def _compared(rows: DataFrame, texts: DataFrame, words: int, least: Fraction) -> DataFrame:
+    """Links within each group, and from the sets that ask it to its classes."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, members = None, None
         for batch in batches:
@@ -206,7 +232,7 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, least: Fraction) -> Da
         if members:
             yield _pairs(members.close())
 
-    return (compared.repartition("group").sortWithinPartitions("group", "asks", "id")
+    return (rows.join(texts, "id").repartition("group").sortWithinPartitions("group", "asks", "id")
             .select("id", "group", "asks", "text").mapInArrow(compare, "id long, other long"))
 
 

@@ -2,7 +2,8 @@
 
 Documents are dealt into shards of related vocabulary.  Each shard holds a BM25
 inverted index of its documents' token ids, weighted by document frequencies over
-the whole corpus.  A seed document's window is filled with its best neighbours
+the whole corpus: one matrix of weights for the terms that many of them have, lists of
+holders for the others.  A seed document's window is filled with its best neighbours
 that are still unused; the last one is cut where the window ends, and its rest
 is the next seed.  So only a shard's last tokens do not fill a window; they go to
 sequences whose lengths are powers of two, which need no padding.
@@ -11,7 +12,9 @@ sequences whose lengths are powers of two, which need no padding.
 from __future__ import annotations
 
 import zlib
+from collections import deque
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ from dataward.llm.words import mix
 
 WINDOW = 2048
 SHARD_TOKENS = 4_000_000
+SEEDS = 32  # windows whose neighbours are searched at once
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
@@ -100,7 +104,6 @@ class _Shard:
         self.rows: list[tuple] = []
         self.at = np.array([len(x) // window * window for _, x in docs])  # whole windows stand alone
         self.left = np.array([len(x) for _, x in docs]) - self.at
-        self.unused = self.left > 0
         terms, holders, weights = [], [], []
         for k, (_, ids) in enumerate(docs):
             found, times = np.unique(ids, return_counts=True)
@@ -111,51 +114,79 @@ class _Shard:
         every = np.concatenate(terms)
         order = np.argsort(every, kind="stable")
         self.holders = np.concatenate(holders)[order]
-        self.weights = (np.concatenate(weights) * rarity[every])[order]
+        self.weights = (np.concatenate(weights) * rarity[every])[order].astype(np.float32)
         self.first = np.searchsorted(every[order], np.arange((1 << 16) + 1))
-
-    def neighbours(self, seed: int) -> np.ndarray:
-        """Unused documents by BM25 score for all terms of the seed, best first."""
-        spans = [slice(self.first[t], self.first[t + 1]) for t in self.terms[seed].tolist()]
-        scores = np.bincount(np.concatenate([self.holders[s] for s in spans]),
-                             np.concatenate([self.weights[s] for s in spans]), len(self.docs))
-        found = np.flatnonzero(self.unused & (scores > 0))
-        return found[np.argsort(-scores[found], kind="stable")]
+        common = np.flatnonzero(8 * np.diff(self.first) > len(docs))
+        self.row = np.full(1 << 16, -1)
+        self.row[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common), len(docs)), np.float32)
+        for row, term in enumerate(common.tolist()):
+            span = slice(self.first[term], self.first[term + 1])
+            self.matrix[row, self.holders[span]] = self.weights[span]
+
+    def scores(self, seeds: list[int]) -> np.ndarray:
+        """The BM25 score of every document for all terms of each seed."""
+        asked = np.zeros((len(seeds), len(self.matrix)), np.float32)
+        for k, seed in enumerate(seeds):
+            rows = self.row[self.terms[seed]]
+            asked[k, rows[rows >= 0]] = 1
+        found = asked @ self.matrix
+        for k, seed in enumerate(seeds):
+            rare = self.terms[seed][self.row[self.terms[seed]] < 0].astype(np.int64)
+            spans = self.first[rare + 1] - self.first[rare]
+            ends = np.cumsum(spans)
+            at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.first[rare] - ends + spans, spans)
+            found[k] += np.bincount(self.holders[at], self.weights[at], len(self.docs)).astype(np.float32)
+        return found
+
+    def best_first(self, scores: np.ndarray) -> Iterator[int]:
+        """Documents with a score and tokens left, the best first; few are asked for, so few are sorted at first."""
+        found = np.flatnonzero((self.left > 0) & (scores > 0))
+        least = np.partition(scores[found], -SEEDS)[-SEEDS] if len(found) > SEEDS else 0
+        for some in (found[scores[found] >= least], found[scores[found] < least]):
+            yield from some[np.argsort(-scores[some], kind="stable")].tolist()
 
     def put(self, k: int, start: int, length: int, offset: int) -> None:
         doc, ids = self.docs[k]
         crc = zlib.crc32(ids[start:start + length].astype("<u4").tobytes())
         self.rows.append((doc, start, length, crc, len(ids), self.sequence, offset))
 
+    def _next(self, docs: Iterator[int]) -> int | None:
+        return next((k for k in docs if self.left[k]), None)
+
     def pack(self) -> pa.RecordBatch:
         for k, whole in enumerate(self.at.tolist()):
             for start in range(0, whole, self.window):
                 self.put(k, start, self.window, 0)
                 self.sequence += 1
         rest = int(self.left.sum())
-        seed, following = None, 0
+        seeds: deque[int] = deque()  # cut documents, whose rests begin windows, then whole ones
+        fresh = iter(range(len(self.docs)))
         while rest:
-            # the last tokens of a shard fill sequences of falling powers of two
-            room = self.window if rest >= self.window else 1 << (rest.bit_length() - 1)
-            rest -= room
-            offset, near = 0, None
-            while room:
-                if seed is None:
-                    while not self.unused[following]:
-                        following += 1
-                    seed = following
-                length = min(room, int(self.left[seed]))
-                self.put(seed, int(self.at[seed]), length, offset)
-                self.at[seed] += length
-                self.left[seed] -= length
-                offset, room = offset + length, room - length
-                self.unused[seed] = False
-                if self.left[seed]:  # cut: the next window begins with its rest
-                    break
-                if near is None and room:
-                    near = iter(self.neighbours(seed).tolist())
-                seed = next(near, None) if near else None
-            self.sequence += 1
+            seeds = deque(k for k in seeds if self.left[k])
+            while len(seeds) < min(SEEDS, -(-rest // self.window)) and (k := self._next(fresh)) is not None:
+                seeds.append(k)
+            wave = [seeds.popleft() for _ in range(min(SEEDS, len(seeds)))]
+            for place, scores in enumerate(self.scores(wave)):
+                if not self.left[wave[place]]:  # went into an earlier window
+                    continue
+                # the last tokens of a shard fill sequences of falling powers of two
+                room = self.window if rest >= self.window else 1 << (rest.bit_length() - 1)
+                rest -= room
+                near, others, offset, k = self.best_first(scores), [*wave[place + 1:], *seeds], 0, wave[place]
+                while room:
+                    length = min(room, int(self.left[k]))
+                    self.put(k, int(self.at[k]), length, offset)
+                    self.at[k] += length
+                    self.left[k] -= length
+                    offset, room = offset + length, room - length
+                    if self.left[k]:
+                        seeds.append(k)
+                    elif room:
+                        k = next(near, None)
+                        if k is None:  # nothing related is left
+                            k = self._next(chain(others, fresh))
+                self.sequence += 1
         columns = list(zip(*self.rows, strict=True)) or [()] * 7
         return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns],
                                           [x.split()[0] for x in PIECES.split(", ")])

@@ -90,8 +90,23 @@ def test_all_terms_of_a_seed_count():
     rarity[:30], rarity[30:130] = 2, 1
     texts = [np.arange(130), np.arange(30), np.arange(30, 130)]
     shard = packing._Shard([(i, x.astype(np.uint16)) for i, x in enumerate(texts)], rarity, 100, 2048, 0)
-    shard.unused[0] = False
-    assert shard.neighbours(0).tolist() == [2, 1]
+    shard.left[0] = 0
+    assert list(shard.best_first(shard.scores([0])[0])) == [2, 1]
+
+
+def test_scores_equal_plain_bm25():
+    """Common terms go through the matrix, rare ones through lists; both add up to the plain formula."""
+    draw = np.random.default_rng(4)
+    texts = [draw.choice(400, draw.integers(1, 60), p=np.arange(400, 0, -1) / 80200).astype(np.uint16) for _ in range(90)]
+    rarity = draw.random(1 << 16).astype(np.float32)
+    shard = packing._Shard(list(enumerate(texts)), rarity, 30.0, 2048, 0)
+    got = shard.scores(list(range(90)))
+    for a, seed in enumerate(texts):
+        for b, text in enumerate(texts):
+            want = sum(rarity[t] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(text) / 30))
+                       for t in set(seed.tolist()) if (n := int((text == t).sum())))
+            assert abs(got[a, b] - want) < 1e-3
+    assert 0 < len(shard.matrix) < 400
 
 
 def test_mix_reaches_targets(spark):
