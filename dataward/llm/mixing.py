@@ -53,29 +53,31 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, total
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = 1.5,
                 most_copies: float = 2.0, seed: int = 17) -> DataFrame:
-    """Per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` words.
+    """Per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``, ``row_key`` and ``taken`` words.
 
     The size is the number of words; a null or blank text has none and is not
-    taken.  The choice depends only on ids, sizes and ``seed``.  Repeated rows are
-    rounded one by one, and a null id is an id like others.
+    taken.  The choice depends only on ids, texts and ``seed``.  Repeated rows are
+    rounded one by one, and a null id is an id like others; ``row_key`` (see the function
+    of that name) tells its rows apart.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     sizes = staged(docs.select("doc_id", F.col("source").cast("string").alias("source"),
-                               F.regexp_count(text, F.lit(WORD)).cast("long").alias("size")), "mixing-sizes")
+                               F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
+                               row_key().alias("row_key")), "mixing-sizes")
     targets = staged(source_targets(sizes, weights, total_share, most_copies), "mixing-targets")
     joined = sizes.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    wanted = joined.select("d.doc_id", "d.source", "size", "source_size", "target",
+    wanted = joined.select("d.doc_id", "row_key", "d.source", "size", "source_size", "target",
                            F.floor(share).alias("whole"), (share - F.floor(share)).alias("part"))
     fraction = (F.col("size") > 0) & (F.col("part") > 0)
-    order = F.xxhash64(F.lit(seed), "doc_id", "size")
-    doc = F.struct("size", order.alias("draw"), "doc_id", "whole", "part")
+    order = F.xxhash64(F.lit(seed), "row_key")
+    doc = F.struct("size", order.alias("draw"), "doc_id", "row_key", "whole", "part")
     groups = F.ceil(F.col("source_size") / F.greatest(F.lit(1), F.col("groups_of")))
     mean = sizes.where("size > 0").groupBy("source").agg((F.avg("size") * GROUP).alias("groups_of"))
     grouped = (wanted.where(fraction).alias("w")
                .join(F.broadcast(mean).alias("m"), F.col("w.source").eqNullSafe(F.col("m.source")))
                .select("w.source", "source_size", "target", F.pmod(order, groups).alias("branch"), doc.alias("doc")))
-    settled = [wanted.where(~fraction).select("doc_id", "source", "size", "source_size", "target",
+    settled = [wanted.where(~fraction).select("doc_id", "row_key", "source", "size", "source_size", "target",
                                               F.when(F.col("size") > 0, F.col("whole")).otherwise(0).alias("copies"))]
     source = ["source", "source_size", "target"]
     while True:
@@ -86,15 +88,21 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_sha
         if not left.where("branch > 0").take(1):
             nearer = F.col("r.carry.whole") + F.when(F.col("r.carry.part") >= 0.5, 1).otherwise(0)
             settled.append(left.select(*source, F.struct(F.col("r.carry.doc_id").alias("doc_id"),
+                                                         F.col("r.carry.row_key").alias("row_key"),
                                                          F.col("r.carry.size").alias("size"),
                                                          nearer.alias("copies")).alias("x")))
             break
         grouped = left.select(*source, F.floor(F.col("branch") / GROUP).alias("branch"), F.col("r.carry").alias("doc"))
-    flat = [settled[0], *(x.select("x.doc_id", "source", "x.size", "source_size", "target", "x.copies")
+    flat = [settled[0], *(x.select("x.doc_id", "x.row_key", "source", "x.size", "source_size", "target", "x.copies")
                           for x in settled[1:])]
     return reduce(DataFrame.unionByName, flat).withColumn("taken", (F.col("copies") * F.col("size")).cast("long"))
 
 
+def row_key() -> Column:
+    """What tells the rows of a document table apart: the id and the text."""
+    return F.xxhash64("doc_id", "text")
+
+
 def _bind(value: Column, f: Callable[[Column], Column]) -> Column:
     """``f(value)`` with ``value`` computed once."""
     return F.get(F.transform(F.array(value), f), F.lit(0))
@@ -102,17 +110,17 @@ def _bind(value: Column, f: Callable[[Column], Column]) -> Column:
 
 def _round(docs: Column, seed: int) -> Column:
     """Round a group's documents, largest first: those ``done``, and the one left with a fraction as ``carry``."""
-    kind = "struct<size:bigint,draw:bigint,doc_id:bigint,whole:bigint,part:double>"
+    kind = "struct<size:bigint,draw:bigint,doc_id:bigint,row_key:bigint,whole:bigint,part:double>"
     start = F.struct(F.lit(None).cast(kind).alias("carry"),
-                     F.array().cast("array<struct<doc_id:bigint,size:bigint,copies:bigint>>").alias("done"))
+                     F.array().cast("array<struct<doc_id:bigint,row_key:bigint,size:bigint,copies:bigint>>").alias("done"))
 
     def done(doc: Column, part: Column) -> Column:
-        return F.array(F.struct(doc["doc_id"].alias("doc_id"), doc["size"].alias("size"),
+        return F.array(F.struct(doc["doc_id"].alias("doc_id"), doc["row_key"].alias("row_key"), doc["size"].alias("size"),
                                 (doc["whole"] + F.round(part).cast("long")).alias("copies")))
 
     def with_part(doc: Column, part: Column) -> Column:
         return F.struct(doc["size"].alias("size"), doc["draw"].alias("draw"), doc["doc_id"].alias("doc_id"),
-                        doc["whole"].alias("whole"), part.alias("part"))
+                        doc["row_key"].alias("row_key"), doc["whole"].alias("whole"), part.alias("part"))
 
     def step(state: Column, new: Column) -> Column:
         old = state["carry"]

@@ -101,13 +101,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall
     """``query_id``, ``rank``, ``vec_id`` and ``score`` (inner product in double precision) of each query's ``k`` best.
 
     Queries are the rows where ``is_query`` holds; a row is no candidate for its
-    own id.  Ties go to the smaller id.  Vectors without a direction, null ids and
+    own id.  Ties go to the smaller id.  Of several rows under one id, the smallest vector
+    counts, and the id is a query if one of them is.  Vectors without a direction, null ids and
     vectors of another length than most take no part.
     """
     spark = vectors.sparkSession
     every = (vectors.where(F.col(id_col).isNotNull() & usable(F.col(vector_col)))
              .select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"),
-                     F.coalesce(is_query, F.lit(False)).alias("asks")))
+                     F.coalesce(is_query, F.lit(False)).alias("asks"))
+             .groupBy("id").agg(F.min("v").alias("v"), F.max("asks").alias("asks")))
     length = every.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if length is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")

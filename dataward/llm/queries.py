@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,10 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret that surrogates depend on; set it, or they can be guessed."""
-    return spark.conf.get(SURROGATE_KEY_SETTING, "unset")
+    """The secret that surrogates depend on.  Set it to get the same ones in every session; else each draws its own."""
+    if not spark.conf.get(SURROGATE_KEY_SETTING, ""):
+        spark.conf.set(SURROGATE_KEY_SETTING, uuid.uuid4().hex)
+    return spark.conf.get(SURROGATE_KEY_SETTING)
 
 
 def private_documents(spark: SparkSession, root: str) -> DataFrame:

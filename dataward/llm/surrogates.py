@@ -2,9 +2,11 @@
 
 Every e-mail address, IP address, telephone, card, account or social-security
 number and titled person's name gets a replacement that looks alike: separators,
-letter case and length of numbers stay, card numbers keep a valid check digit, a
-name keeps title, gender and script.  Where the same text names that person without
-the title, by whole name, surname or given name, the same replacement stands.  A replacement depends on the key and the
+letter case and length of numbers stay, card and account numbers keep valid check
+digits, a name keeps title, gender and script.  Numbers in the form of a card or
+account whose check digits are wrong stay as they are.  Where the same text names that
+person without the title, by whole name, surname or given name, or with one such as Dr
+that tells no gender, the same replacement stands.  A replacement depends on the key and the
 entity only, so the same entity reads the same throughout the corpus.  A check over
 all distinct entities finds replacements that two of them share, or that name a
 real entity, and draws those anew.
@@ -18,11 +20,13 @@ from pyspark.sql import functions as F
 from dataward.llm.staging import staged
 
 _EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-_IP = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
+_OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_IP = rf"(?<![0-9.vV])(?<![Vv]ersion )(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])"
 _PHONE = (r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
           r"|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])")
 _SSN = r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-_CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
+_CARD = (r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){2}[ -][0-9]{1,4}(?:[ -][0-9]{3})?"
+         r"|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9A-Za-z])")
 _IBAN = r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])"
 _HERS = r"(?:Mrs|Ms|Miss|Madam|Lady|Dame|Frau|Madame|Mme|Mademoiselle|Mlle|Señora|Señorita|Sra|Srta|Doña|Dra|Госпожа)"
 _HIS = r"(?:Mr|Sir|Lord|Herr|Monsieur|Señor|Sr|Don|Господин)"
@@ -46,6 +50,20 @@ def _kind(value: Column) -> Column:
             .when(value.rlike(f"^{_TITLES}"), "person").otherwise("number"))
 
 
+def _checked(value: Column) -> Column:
+    """Whether a value's check digits are right, if it is in the form of a card or account number."""
+    plain = F.regexp_replace(value, "[^0-9A-Z]", "")
+    card = F.substring(plain, -1, 1) == _check_digit(F.substring(plain, F.lit(1), F.length(plain) - 1))
+    return F.when(value.rlike(f"^(?:{_IBAN})$"), _remainder(F.concat(F.substr(plain, F.lit(5)), F.substring(plain, 1, 4))) == 1) \
+        .when(value.rlike(f"^(?:{_CARD})$"), card).otherwise(F.lit(True))
+
+
+def _remainder(account: Column) -> Column:
+    """An account number modulo 97, its letters read as 10 to 35."""
+    return F.aggregate(F.split(account, ""), F.lit(0), lambda a, c: F.when(
+        c.rlike("[A-Z]"), a * 100 + F.ascii(c) - 55).otherwise(a * 10 + F.coalesce(c.try_cast("int"), F.lit(0))) % 97)
+
+
 def _canonical(value: Column) -> Column:
     """What two spellings of one entity have in common."""
     return (F.when(value.contains("@"), F.lower(value)).when(value.rlike(f"^{_TITLES}"),
@@ -87,6 +105,17 @@ def _number(value: Column, key: str, attempt: Column) -> Column:
                                    lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
 
 
+def _account(value: Column, key: str, attempt: Column) -> Column:
+    """Every digit of an account number anew, with check digits that fit."""
+    plain = F.regexp_replace(value, " ", "")
+    country, body = F.substring(plain, 1, 2), F.substr(plain, F.lit(5))
+    drawn = F.split(_digits(_digest(key, "account", plain, attempt)), "")
+    new = F.array_join(F.transform(F.split(body, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.get(drawn, i)).otherwise(c)), "")
+    check = F.lpad((98 - _remainder(F.concat(new, country, F.lit("00")))).cast("string"), 2, "0")
+    return F.array_join(F.zip_with(F.split(value, "[A-Z0-9]", -1), F.split(F.concat(country, check, new), ""),
+                                   lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+
 def _email(value: Column, key: str, attempt: Column) -> Column:
     """Letters for letters and digits for digits before the @, a reserved domain after it."""
     name, domain = F.substring_index(value, "@", 1), F.lower(F.substring_index(value, "@", -1))
@@ -112,8 +141,8 @@ def _person(value: Column, key: str, attempt: Column) -> Column:
     names = F.split(_canonical(value), " ")
     digest = _digest(key, "surname", F.element_at(names, -1), attempt)
     given = _digest(key, "given", F.element_at(names, 1), F.lit(0))
-    # a title such as Dr tells no gender
-    hers = value.rlike(rf"^{_HERS}\b") | (~value.rlike(rf"^{_HIS}\b") & (F.substring(given, 1, 1) < "8"))
+    # where a title such as Dr tells no gender, the ending of the given name mostly does
+    hers = value.rlike(rf"^{_HERS}\b") | (~value.rlike(rf"^{_HIS}\b") & F.element_at(names, 1).rlike("(?:a|e|ie|lyn|а|я)$"))
     cyrillic = value.rlike(r"\p{IsCyrillic}$")
 
     def name(script: str) -> Column:
@@ -128,7 +157,8 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     """The replacement of one entity; each ``attempt`` gives another."""
     kind = _kind(value)
     return (F.when(kind == "email", _email(value, key, attempt)).when(kind == "ip", _ip(value, key, attempt))
-            .when(kind.isin("woman", "man", "person"), _person(value, key, attempt)).otherwise(_number(value, key, attempt)))
+            .when(kind.isin("woman", "man", "person"), _person(value, key, attempt))
+            .when(value.rlike(f"^(?:{_IBAN})$"), _account(value, key, attempt)).otherwise(_number(value, key, attempt)))
 
 
 def _names(person: Column) -> Column:
@@ -150,6 +180,10 @@ def _is_person(value: Column) -> Column:
     return value.rlike(f"^{_TITLES}")
 
 
+def _has_gender(value: Column) -> Column:
+    return value.rlike(rf"^(?:{_HERS}|{_HIS})\b")
+
+
 def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with surrogates in the column ``text_col``; texts without personal data stay as they are.
 
@@ -157,8 +191,8 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
     """
     text = F.col(text_col)
     found = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
-    entities = staged(docs.select(F.xxhash64(text).alias("text_key"), F.explode(F.array_distinct(found)).alias("value")),
-                      "entities")
+    entities = staged(docs.select(F.xxhash64(text).alias("text_key"), F.explode(F.array_distinct(found)).alias("value"))
+                      .where(_checked(F.col("value"))), "entities")
     redrawn = _redrawn(entities, key)
     # one struct beside the given columns, under a name that none of them has
     extra = "_".join(["found", *docs.columns])
@@ -176,16 +210,20 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
     values, attempts = F.col(f"{extra}.values"), F.col(f"{extra}.attempts")
 
     def new(value: Column) -> Column:
-        return surrogate(value, key, F.coalesce(F.get(F.array(F.try_element_at(attempts, value)), F.lit(0)), F.lit(0)))
+        attempt = F.coalesce(F.get(F.array(F.try_element_at(attempts, value)), F.lit(0)), F.lit(0))
+        return F.when(_checked(value), surrogate(value, key, attempt)).otherwise(value)
 
     pattern = _with_mentions(values)
-    persons = F.filter(values, _is_person)
+    # persons whose title tells their gender come first, and lend their new names to the others
+    persons = F.concat(F.filter(values, _has_gender), F.filter(values, lambda v: _is_person(v) & ~_has_gender(v)))
     mentions = F.flatten(F.zip_with(persons, F.transform(persons, new), lambda p, q: F.zip_with(
         _names(p), _names(q), lambda a, b: F.struct(a.alias("old"), b.alias("new")))))
     every = F.when(F.exists(values, _is_person), F.regexp_extract_all(text, pattern, F.lit(0))).otherwise(values)
     # the one-element array has the mentions worked out once a text
-    drawn = F.get(F.transform(F.array(mentions), lambda known: F.transform(every, lambda v: F.coalesce(
-        F.get(F.filter(known, lambda m: m["old"] == v), F.lit(0))["new"], new(v)))), F.lit(0))
+    named = lambda known, name: F.get(F.filter(known, lambda m: m["old"] == name), F.lit(0))["new"]
+    drawn = F.get(F.transform(F.array(mentions), lambda known: F.transform(every, lambda v: F.when(
+        _is_person(v) & ~_has_gender(v), F.concat(F.regexp_extract(v, f"^{_TITLES}", 0), named(known, _canonical(v))))
+        .otherwise(F.coalesce(named(known, v), new(v))))), F.lit(0))
     # what stands between the entities, and the surrogates in their places
     rebuilt = F.array_join(F.zip_with(F.split(text, pattern, -1), drawn,
                                       lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")

@@ -184,3 +184,19 @@ def test_pipeline_stages_keep_the_columns(spark, sf_tiny):
         assert odd.count() > 50
     packed = corpus_pipeline.STAGES[-1][1](spark, odd, sf_tiny)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == {r.doc_id for r in odd.collect()}
+
+
+def test_repeated_vectors_count_once(spark):
+    draw = np.random.default_rng(6)
+    rows = [(i, draw.normal(size=4).tolist()) for i in range(60)]
+    find = lambda some: neighbours.nearest_neighbours(
+        spark.createDataFrame(some, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=20).collect()
+    assert sorted(find(rows * 2)) == sorted(find(rows)) and len(find(rows)) == 20
+
+
+def test_mix_of_documents_without_id(spark):
+    """Rows without id, and a column named like one the stage needs."""
+    rows = [(None, f"w{i} " * 9, None, "a", 1) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, copy int")
+    got = corpus_pipeline.mix(spark, docs, "").collect()
+    assert 140 <= len(got) <= 160 and got[0].copy == 1
