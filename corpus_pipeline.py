@@ -17,13 +17,16 @@ from dataward.llm.tokens import tokenizer_file
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects, null and blank texts among them."""
     model = ranking.fit_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
     return docs.where(ranking.quality_score(model)(F.col("text")) >= ranking.THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates; repeated rows go, rows without id stay."""
+    """Keep the document with the smallest id of each class of near duplicates.
+
+    Of several rows under one id any one stays, whatever their texts; rows without id all stay.
+    """
     classes = jaccard.near_duplicate_classes(docs)
     firsts = classes.where("doc_id = component_id").select("doc_id").distinct()
     kept = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -37,11 +40,11 @@ def replace_private_data(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat or drop documents so that the sources reach their target weights."""
-    copies = mixing.mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    drawn = docs.alias("d").join(copies.alias("c"), F.expr("d.doc_id <=> c.doc_id"))
-    return drawn.select("d.*", F.explode(F.expr("sequence(1, c.copies)")).alias("copy")).select(
-        *[F.col(c) for c in docs.columns])
+    """Repeat or drop documents so that the sources reach their target weights; equal rows are repeated alike."""
+    copies = mixing.mix_sources(docs).groupBy("row_key").agg(F.max("copies").alias("copies")).where("copies > 0")
+    drawn = docs.alias("d").join(copies.alias("c"), mixing.row_key() == F.col("c.row_key"))
+    number = "_".join(["copy", *docs.columns])  # a name that no column has
+    return drawn.select("d.*", F.explode(F.expr("sequence(1, c.copies)")).alias(number)).drop(number)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
