@@ -62,13 +62,13 @@ def is_guid(col: Column) -> Column:
 def host_of(col: Column) -> Column:
     """Host name inside a URL, path or bare name; null when not host-like.
 
-    Empty text, or text with a space but no scheme, has no host.  The
-    authority after ``://`` (else the text before the first ``/``) loses any
+    Empty text, or text with a space but no scheme, has no host.  The authority
+    after the first ``://``, up to a slash, question mark or hash, (else the text before the first ``/``) loses any
     ``user@`` and ``:port``; the result must hold a dot and no backslash.
     """
     t = strip(col)
     has_scheme = F.instr(t, "://") > 0
-    rest = F.when(has_scheme, F.substring_index(F.substring_index(t, "://", -1), "/", 1)) \
+    rest = F.when(has_scheme, F.regexp_extract(t, "://([^/?#]*)", 1)) \
         .otherwise(F.substring_index(t, "/", 1))
     rest = F.substring_index(rest, "@", -1)
     rest = F.lower(F.substring_index(rest, ":", 1))

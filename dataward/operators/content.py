@@ -9,7 +9,7 @@ bounded table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dataward.functions.jsontext import object_items
@@ -51,22 +51,31 @@ def content_record_index(content: DataFrame, *more: Column) -> DataFrame:
         F.col("page_path").alias("page_file"), "page_offset", *more)
 
 
-def write_record_index(index: DataFrame, path: str) -> None:
-    """Write the index sorted by URL within each file, so URL lookups skip row groups."""
-    index.sortWithinPartitions("file_url").write.mode("errorifexists").parquet(path)
+def write_record_index(index: DataFrame, path: str, files: int = 64) -> None:
+    """Write the index so that a lookup opens few of its files.
 
+    Each file holds one range of locations and URLs, and a Bloom filter that tells which documents it lacks.
+    """
+    order = ("location", "file_url")
+    (index.repartitionByRange(files, *order).sortWithinPartitions(*order).write.mode("errorifexists")
+     .option("parquet.bloom.filter.enabled#doc_id", "true").parquet(path))
 
-def dedup_content(content: DataFrame) -> DataFrame:
-    """One row per file (case-insensitive key) from its first record, with every tag it matched."""
+
+def file_key(columns: list[str]) -> Column:
+    """What tells files apart, ignoring case: the URL, else name and location, else all of the record's ``columns``."""
     name_loc = F.concat(F.coalesce(F.col("file_name"), F.lit("")), F.lit("|"),
                         F.coalesce(F.col("location"), F.lit("")))
     has_name_loc = (F.coalesce(strip(F.col("file_name")), F.lit("")) != "") | \
         (F.coalesce(strip(F.col("location")), F.lit("")) != "")
     all_fields = F.concat_ws("|", *[F.when(F.col(c).isNotNull(), F.concat(F.lit(c + "="), F.col(c).cast("string")))
-                                    for c in content.columns])
-    key = (F.when(F.coalesce(F.col("file_url"), F.lit("")) != "", F.col("file_url"))
-           .when(has_name_loc, name_loc).otherwise(all_fields))
-    c = content.withColumn("dedup_key", F.lower(key)) \
+                                    for c in columns])
+    return F.lower(F.when(F.coalesce(F.col("file_url"), F.lit("")) != "", F.col("file_url"))
+                   .when(has_name_loc, name_loc).otherwise(all_fields))
+
+
+def dedup_content(content: DataFrame) -> DataFrame:
+    """One row per file (case-insensitive key) from its first record, with every tag it matched."""
+    c = content.withColumn("dedup_key", file_key(content.columns)) \
         .withColumn("_label", F.concat(F.col("tag_type"), F.lit(":"), F.col("tag_name"))) \
         .withColumn("_ord", F.struct(*ORDER))
     # pre-aggregate to one row per (file, label) so a file's label list stays catalogue-sized
@@ -457,6 +466,11 @@ def lookup_index(content: DataFrame, limit: int = 50, **filters) -> DataFrame:
     return _looked_up(content_record_index(content), limit, **filters)
 
 
+def lookup_written(spark: SparkSession, path: str, limit: int = 50, **filters) -> DataFrame:
+    """The same from an index written by ``write_record_index``, of which only matching parts are read."""
+    return _looked_up(spark.read.parquet(path), limit, **filters)
+
+
 def record_lookup(content: DataFrame, limit: int = 50, **filters) -> DataFrame:
     """Content records that match all given filters, in page order, with their raw record as JSON."""
     raw = F.to_json(F.struct(*content.columns)).alias("raw_record")

@@ -16,6 +16,8 @@ fact carries: ``department``, ``division``, ``activity``, ``date_key``,
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,12 +49,16 @@ def _measured(s, fact: DataFrame, by: tuple[str, ...], where: Column | str | Non
 # -- activity measures ----------------------------------------------------------------
 
 def trailing_activity(s, by: tuple[str, ...] = ("department",), where: Column | str | None = None) -> DataFrame:
-    """Activities on the latest day of the data and in the 7 and 30 days ending there, per department."""
+    """Activities on the latest day of the data and in the 7 and 30 days ending there, per department.
+
+    The latest day is that of all activities, whatever ``where`` leaves.
+    """
     n, day = F.col("n"), F.col("_day")
     daily = _measured(s, s.acts.withColumn("_day", F.to_date("happened_at")), (*by, "_day"), where,
                       F.count(F.lit(1)).alias("n"))
     # asks for the counts too, so that Spark runs the daily aggregate once for both uses
-    latest = daily.select(F.max(F.when(n > 0, day))).scalar()
+    latest = (daily.select(F.max(F.when(n > 0, day))) if where is None
+              else s.acts.select(F.max(F.to_date("happened_at")))).scalar()
     gap = F.datediff(latest, day)
     within = lambda days: F.sum(F.when((gap >= 0) & (gap < days), n).otherwise(0)).cast("bigint")
     return daily.groupBy(*by).agg(
@@ -76,13 +82,11 @@ def activity_kpis(s, by: tuple[str, ...] = ("workload_name",), where: Column | s
         F.count("happened_at").alias("happ_count"))
 
 
-def workload_counts(s) -> DataFrame:
-    per = s.fact_activity_full.groupBy("workload_key").agg(F.count(F.lit(1)).alias("n"))
-    pick = lambda name: F.coalesce(F.sum(F.when(F.col("workload_key") == name, F.col("n"))), F.lit(0)).cast("bigint")
-    return per.agg(pick("endpoint devices").alias("endpoint_activities"),
-                   pick("exchange").alias("exchange_activities"),
-                   pick("sharepoint").alias("sharepoint_activities"),
-                   pick("microsoftteams").alias("teams_activities"))
+def workload_counts(s, by: tuple[str, ...] = (), where: Column | str | None = None) -> DataFrame:
+    """Activities in the endpoint, mail, document-site and chat workloads."""
+    names = {"endpoint": "endpoint devices", "exchange": "exchange", "sharepoint": "sharepoint", "teams": "microsoftteams"}
+    return _measured(s, s.fact_activity_full, by, where, *[
+        F.count_if(F.col("workload_key") == key).alias(f"{name}_activities") for name, key in names.items()])
 
 
 def activity_risk_measures(s, by: tuple[str, ...] = ("division",), where: Column | str | None = None) -> DataFrame:
@@ -119,9 +123,10 @@ def policy_measures(s, by: tuple[str, ...] = ("workload_name",), where: Column |
         F.count_distinct(g(F.col("_entry"), "RuleName")).alias("unique_rules_triggered"))
 
 
-def flagged_accounts(s) -> DataFrame:
-    per_user = s.fact_activity_full.where(F.col("user_id").isNotNull()) \
-        .groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+def flagged_accounts(s, where: Column | str | None = None) -> DataFrame:
+    """Users whose activities come from leaver or shared accounts, with counts of each."""
+    acts = s.fact_activity_full.where(F.col("user_id").isNotNull())
+    per_user = (acts if where is None else acts.where(where)).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     users = s.dim_user_full.select("user_id", "address", "is_leaver", "is_generic")
     j = per_user.join(users, "user_id")
     return j.select(
@@ -221,9 +226,20 @@ def _rollup_sums(df: DataFrame, level: str, member: str) -> DataFrame:
         F.sum("high_confidence_count").cast("bigint").alias("high_confidence_matches"))
 
 
-def rollup_measures(s) -> DataFrame:
-    return (_rollup_sums(s.agg_activity_type_sit_day(), "activity_type", "activity_type_id")
-            .unionByName(_rollup_sums(s.agg_location_sit_day(), "location", "location_id")))
+# the members of each rollup level, and the daily rollup that has them
+ROLLUPS = {"activity_type": "agg_activity_type_sit_day", "location": "agg_location_sit_day",
+           "user": "agg_user_sit_day", "department": "agg_department_sit_day"}
+
+
+def rollup_measures(s, levels: tuple[str, ...] = ("activity_type", "location"),
+                    where: Column | str | None = None) -> DataFrame:
+    """Events, matches and risk of each member of the chosen levels, from the daily rollups.
+
+    ``where`` may name ``date_key``, ``sit_key`` and the level's own columns.
+    """
+    rollups = [(level, getattr(s, ROLLUPS[level])()) for level in levels]
+    return reduce(DataFrame.unionByName, [
+        _rollup_sums(r if where is None else r.where(where), level, f"{level}_id") for level, r in rollups])
 
 
 # -- report queries -----------------------------------------------------------------

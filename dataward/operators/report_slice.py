@@ -15,7 +15,7 @@ CARRIED = {"date_key": "date_key", "workload_id": "workload_id", "target_domain"
 ATTRIBUTES = (*CARRIED, "rule_name", "sit_name", "risk_band")
 
 
-def _is_any(attribute: str, values: Sequence) -> Column:
+def is_any(attribute: str, values: Sequence) -> Column:
     """Whether the attribute equals one of ``values``, null being equal to null."""
     return reduce(lambda a, b: a | b, [F.col(attribute).eqNullSafe(F.lit(v)) for v in values], F.lit(False))
 
@@ -44,9 +44,9 @@ def report_slice(star, by: Sequence[str] = ("date_key", "rule_name", "risk_band"
     if "rule_name" in used:
         rows = rows.join(star.dim_policy().select("policy_rule_id", "rule_name"), "policy_rule_id", "left")
     for attribute, values in include.items():
-        rows = rows.where(_is_any(attribute, values))
+        rows = rows.where(is_any(attribute, values))
     for attribute, values in exclude.items():
-        rows = rows.where(~_is_any(attribute, values))
+        rows = rows.where(~is_any(attribute, values))
     total = lambda c: F.sum(c).cast("bigint")
     return rows.groupBy(*by).agg(
         F.count_distinct("record_identity").alias("activities"), F.count(F.lit(1)).alias("detections"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dataward.operators import content as C
+from dataward.operators import content_review as V
 from dataward.plans.context import star, tables
 
 
@@ -164,3 +165,16 @@ content_locations = _dim("content_locations")
 location_sit_facts = _dim("location_sit_facts")
 area_sit_facts = _dim("area_sit_facts")
 area_facts = _dim("area_facts")
+
+
+def content_slice(spark: SparkSession, root: str, **filters) -> DataFrame:
+    """Files, matches, risk and items by workload and band, or by any other attributes and filters."""
+    return V.content_slice(model(spark, root), **filters)
+
+
+def under_labelled_files(spark: SparkSession, root: str) -> DataFrame:
+    return V.under_labelled_files(tables(spark, root).content_records, star(spark, root).register_full)
+
+
+def leaver_site_review(spark: SparkSession, root: str) -> DataFrame:
+    return V.leaver_sites(model(spark, root))
