@@ -227,3 +227,13 @@ def test_keys_without_a_dimension_row_are_reported(star):
 def test_conformed_tables_fill_missing_columns_with_null(spark):
     got = conform(spark.sql("SELECT 'Law' AS department, 1 AS extra, 7 AS department_id"), "dim_department")
     assert got.columns == ["department_id", "department", "division"] and tuple(got.first()) == (7, "Law", None)
+
+
+def test_filter_leaves_the_latest_day_alone(star):
+    """The upload is a day older than the mail, the latest activity of all."""
+    row = M.trailing_activity(star, by=(), where="activity = 'FileUploaded'").first()
+    assert (row.activities_today, row.last_7_days) == (0, 1)
+    counts = M.workload_counts(star, where="activity = 'FileUploaded'").first()
+    assert (counts.endpoint_activities, counts.exchange_activities) == (1, 0)
+    levels = {r.level for r in M.rollup_measures(star, levels=("user", "department")).collect()}
+    assert levels == {"user", "department"}

@@ -69,6 +69,7 @@ def test_page_stream_accounts_for_every_page(spark, tmp_path):
     write(root, "d1/2.json", '{"Records": [', 1001)
     write(root, "d1/3.json.tmp.7", json.dumps(item("hidden")), 1002)
     write(root, "d1/4.json", '{"Records": []}', 1003)
+    write(root, "d1/new.json.tmp.8", "{", 1_700_000_000)  # pages that land later may be years older
     run()
     write(root, "d2/5.jsonl", '{"RecordIdentity": "b"}\n\n{bad\n{"RecordIdentity": "B"}\n', 1004)
     write(root, "d2/6.json", json.dumps(item("hidden", "B", "")), 1005)
