@@ -108,13 +108,12 @@ def classify_activities(unique: DataFrame) -> DataFrame:
                        email_object_col().isNotNull()).alias("activity_group"))
 
 
-def activity_flags(raw: DataFrame) -> DataFrame:
-    """The flat table's derived flags, one row per record (no dedup)."""
+def flag_columns() -> list[Column]:
+    """The flat table's derived flags, as columns of the activity records."""
     d, h = written_date_hour(F.col("happened"))
     path_name = F.when(F.col("file_path").isNotNull() & (F.col("file_path") != ""),
                        leaf_of(F.col("file_path")))
-    return raw.select(
-        *ORDER,
+    return [
         d.alias("happened_date"), h.alias("happened_hour"),
         F.coalesce(F.when(path_name != "", path_name), F.col("item_name")).alias("file_name"),
         F.coalesce(F.col("activity").isin(*EGRESS_ACTIVITIES), F.lit(False)).alias("is_egress"),
@@ -123,7 +122,12 @@ def activity_flags(raw: DataFrame) -> DataFrame:
         F.col("sit_data").isNotNull().alias("has_sensitive_data"),
         F.coalesce(F.col("user_principal").rlike(SERVICE_ACCOUNT_PATTERN), F.lit(False))
         .alias("is_service_account"),
-    )
+    ]
+
+
+def activity_flags(raw: DataFrame) -> DataFrame:
+    """The flat table's derived flags, one row per record (no dedup)."""
+    return raw.select(*ORDER, *flag_columns())
 
 
 def receivers_of(email_obj: Column) -> Column:

@@ -104,12 +104,15 @@ def score_detections(resolved: DataFrame) -> DataFrame:
     })
 
 
-def exclude_sits(scored: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Drop detections whose resolved name is on the exclusion list; unresolved ones never match."""
+def mark_excluded(scored: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Tell in ``is_excluded`` whether a detection's resolved name is on the list of distinct names ``excluded``.
+
+    Unresolved detections never are.
+    """
     names = excluded.select(F.col("name_norm").alias("_x_norm"))
     key = F.when(F.col("name_source") != "unresolved", norm(F.col("sit_name")))
-    return (scored.withColumn("_x_key", key)
-            .join(names, F.col("_x_key") == F.col("_x_norm"), "left_anti").drop("_x_key"))
+    return (scored.join(names, key == F.col("_x_norm"), "left")
+            .withColumn("is_excluded", F.col("_x_norm").isNotNull()).drop("_x_norm"))
 
 
 def activity_risk(resolved: DataFrame) -> DataFrame:

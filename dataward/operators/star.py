@@ -173,23 +173,26 @@ class ActivityStar:
     def materialize(self, folder: str) -> None:
         """Write the shared intermediates once and read every later table from them.
 
-        The enriched unique activities and the resolved detections feed all 27
+        The enriched unique activities and the scored detections feed all 27
         star tables; staging them as Parquet in the run folder cuts the lineage,
         so a lost executor recomputes from the staged files, not from the raw scan.
+        No later table decodes a detection's JSON again.
         """
         spark = self.raw.sparkSession
         self.acts.write.mode("errorifexists").parquet(f"{folder}/activities")
         acts = spark.read.parquet(f"{folder}/activities")
         self.__dict__["acts"] = acts
         self.__dict__["unique"] = acts
-        self.resolved.write.mode("errorifexists").parquet(f"{folder}/detections")
-        self.__dict__["resolved"] = spark.read.parquet(f"{folder}/detections")
+        self.scored.drop("sit_buckets").write.mode("errorifexists").parquet(f"{folder}/detections")
+        detections = spark.read.parquet(f"{folder}/detections")
+        self.__dict__.update(resolved=detections, scored=detections)
 
     def where(self, condition: Column | str) -> "ActivityStar":
         """The star of those activities alone that meet ``condition``, on columns that detections carry too."""
         part = ActivityStar(self.t, self.strip_prefixes, self.division_parent, reference=self)
         acts = self.acts.where(condition)
-        part.__dict__.update(acts=acts, unique=acts, resolved=self.resolved.where(condition))
+        part.__dict__.update(acts=acts, unique=acts, resolved=self.resolved.where(condition),
+                             scored=self.scored.where(condition))
         return part
 
     def enrich_users(self) -> DataFrame:
@@ -204,10 +207,14 @@ class ActivityStar:
         return D.resolve_sit_names(dets, R.register_by_id(self.register_full), self.name_map,
                                    R.register_by_name(self.register_full))
 
+    @cached_property
+    def scored(self) -> DataFrame:
+        """The resolved detections with their counts and risk, and whether their classifier is excluded."""
+        return D.mark_excluded(D.score_detections(self.resolved), R.excluded_names(self.t.excluded_sits))
+
     @cached_property
     def fact_activity_sit_full(self) -> DataFrame:
-        scored = D.score_detections(self.resolved)
-        return D.exclude_sits(scored, R.excluded_names(self.t.excluded_sits))
+        return self.scored.where("NOT is_excluded").drop("is_excluded")
 
     def fact_activity_sit(self) -> DataFrame:
         return self.fact_activity_sit_full.select(
@@ -462,22 +469,16 @@ class ActivityStar:
 
     # -- audits -------------------------------------------------------------------
     def conversion_audit(self) -> DataFrame:
-        """Manifest counts; the three counts are stacked as rows and folded in one aggregate."""
-        report = A.dedup_report(self.raw)
-        metrics = (report.select(F.explode(F.array(
-            *[F.struct(F.lit(c).alias("m"), F.col(c).alias("v"))
-              for c in ("scanned", "unique", "duplicate", "missing_identity")])).alias("x"))
-            .select("x.m", "x.v")
-            .unionByName(self.resolved.agg(F.count(F.lit(1)).alias("v")).select(F.lit("total").alias("m"), "v"))
-            .unionByName(self.fact_activity_sit_full.agg(F.count(F.lit(1)).alias("v"))
-                         .select(F.lit("kept").alias("m"), "v")))
-        pick = lambda name: F.sum(F.when(F.col("m") == name, F.col("v"))).cast("bigint")
-        return metrics.agg(
-            pick("scanned").alias("scanned"), pick("unique").alias("unique"),
-            pick("duplicate").alias("duplicate"), pick("missing_identity").alias("missing_identity"),
-            pick("total").alias("detections_total"),
-            (pick("total") - pick("kept")).alias("detections_excluded"),
-            pick("kept").alias("detections_kept"))
+        """Manifest counts: one pass over the records' identities and one over the detections.
+
+        They are counted, not observed while the tables are written, as observed
+        counts include the rows of tasks that ran again after an executor was lost.
+        """
+        detections = self.scored.agg(
+            F.count(F.lit(1)).alias("detections_total"), F.count_if("is_excluded").alias("detections_excluded"),
+            F.count_if(~F.col("is_excluded")).alias("detections_kept"))
+        both = A.dedup_report(self.raw).unionByName(detections, allowMissingColumns=True)
+        return both.agg(*[F.max(c).alias(c) for c in both.columns])
 
     def name_resolution_audit(self) -> DataFrame:
         per_key = self.resolved.groupBy("sit_key").agg(

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,10 +71,9 @@ def star_warehouse_build(spark: SparkSession, root: str, out_dir: str | None = N
     when empty), then ``schema.json``, then the conversion manifest last.
     """
     run, s = _staged_star(spark, root, out_dir, "star")
-    schemas = {}
-    for name in STAR_TABLES:
-        df = s.activity_record_index(processed_at) if name == "activity_record_index" else getattr(s, name)()
-        schemas[name] = _write_table(df, run, name)
+    schemas = _write_tables(run, {
+        name: s.activity_record_index(processed_at) if name == "activity_record_index" else getattr(s, name)()
+        for name in STAR_TABLES})
     _write_schema(spark, run, schemas)
     s.conversion_audit().write.mode("errorifexists").parquet(f"{run}/conversion_audit")
     return _counts(spark, run, STAR_TABLES + ("conversion_audit",))
@@ -88,11 +88,17 @@ def _staged_star(spark: SparkSession, root: str, out_dir: str | None, name: str)
     return run, s
 
 
-def _write_table(df: DataFrame, run: str, name: str) -> StructType:
-    """Write a star table with its declared columns; returns its schema."""
-    table = conform(df, name)
-    table.write.mode("errorifexists").parquet(f"{run}/{name}")
-    return table.schema
+def _write_tables(run: str, tables: dict[str, DataFrame], at_once: int = 4) -> dict[str, StructType]:
+    """Write star tables with their declared columns, ``at_once`` at a time; returns their schemas.
+
+    Small tables then fill the cores that the last tasks of a large one leave idle.
+    """
+    declared = {name: conform(df, name) for name, df in tables.items()}
+    with ThreadPoolExecutor(at_once) as pool:
+        writes = [pool.submit(df.write.mode("errorifexists").parquet, f"{run}/{name}") for name, df in declared.items()]
+        for write in writes:
+            write.result()
+    return {name: df.schema for name, df in declared.items()}
 
 
 REPORT_TABLES = tuple(name for name in STAR_TABLES if name.startswith(("dim_", "fact_", "agg_")))
@@ -110,8 +116,7 @@ def report_projection(spark: SparkSession, root: str, out_dir: str | None = None
     latest = s.acts.agg(F.max("date_key")).first()[0]
     first = latest and int((dt.datetime.strptime(str(latest), "%Y%m%d") - dt.timedelta(days - 1)).strftime("%Y%m%d"))
     recent = s.where(F.col("date_key") >= F.lit(first).cast("bigint"))
-    for name in REPORT_TABLES:
-        _write_table(getattr(recent if name.startswith("fact_") else s, name)(), run, name)
+    _write_tables(run, {name: getattr(recent if name.startswith("fact_") else s, name)() for name in REPORT_TABLES})
     counts = _counts(spark, run, REPORT_TABLES)
     counts.select("table_name", F.col("table_name").startswith("fact_").alias("is_windowed"), "row_count") \
         .write.mode("errorifexists").parquet(f"{run}/manifest")
@@ -121,7 +126,7 @@ def report_projection(spark: SparkSession, root: str, out_dir: str | None = None
 def star_conformance(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the star with its declared schema, then count each foreign key's nulls and orphans."""
     run, s = _staged_star(spark, root, out_dir, "star-check")
-    schemas = {name: _write_table(getattr(s, name)(), run, name) for name in REPORT_TABLES}
+    schemas = _write_tables(run, {name: getattr(s, name)() for name in REPORT_TABLES})
     _write_schema(spark, run, schemas)
     return key_conformance({name: spark.read.parquet(f"{run}/{name}") for name in REPORT_TABLES})
 
@@ -130,7 +135,7 @@ def unified_tables(spark: SparkSession, root: str) -> dict:
     """The flat tables with the event time that partitions each."""
     t = tables(spark, root)
     raw = t.activity_records
-    acts = U.normalize_activities(raw).join(A.activity_flags(raw), ["page_path", "page_offset"])
+    acts = U.normalize_activities(raw, *A.flag_columns())
     content = t.content_records
     when_act = parse_event_time(F.col("happened"))
     return {

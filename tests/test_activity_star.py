@@ -10,6 +10,7 @@ from datetime import date, datetime
 import pytest
 
 from dataward.operators import measures as M
+from dataward.operators.detections import mark_excluded
 from dataward.operators.report_slice import report_slice
 from dataward.operators.star import ActivityStar
 from dataward.operators.star_schema import STAR_SCHEMA, conform, key_conformance
@@ -237,3 +238,14 @@ def test_filter_leaves_the_latest_day_alone(star):
     assert (counts.endpoint_activities, counts.exchange_activities) == (1, 0)
     levels = {r.level for r in M.rollup_measures(star, levels=("user", "department")).collect()}
     assert levels == {"user", "department"}
+
+
+def test_audit_counts_records_and_detections(star):
+    assert tuple(star.conversion_audit().first()) == (4, 3, 1, 0, 3, 0, 3)
+
+
+def test_excluded_names_match_only_resolved_detections(spark):
+    found = spark.createDataFrame([(1, " CARD ", "register"), (2, "card", "unresolved"), (3, "Name", "payload"), (4, None, "tenant")],
+                                  "n int, sit_name string, name_source string")
+    marked = mark_excluded(found, spark.createDataFrame([("card",)], "name_norm string"))
+    assert rows(marked, "n is_excluded") == [(1, True), (2, False), (3, False), (4, False)]
