@@ -1,14 +1,19 @@
 """Content report measures over the content model.
 
-Each function takes a ``ContentModel`` and returns one aggregated table: the
+Each function takes a ``ContentModel``, or the part of one that
+``content_filter.narrowed`` selects, and returns one aggregated table: the
 measure set of one report area, grouped by the attribute its pages slice by
-(workload, SIT, department, stage, finding type, edge type).  Every measure is
-a hash aggregation over a model table; ratios divide sums (null when the
-denominator is 0), never average per-row ratios.
+(workload, SIT, department, stage, finding type, edge type) or by the
+attributes given as ``by``.  Every measure is a hash aggregation over a model
+table; ratios divide sums (null when the denominator is 0), never average
+per-row ratios.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +24,13 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num / den)
 
 
+def _side_by_side(by: Sequence[str], *parts: DataFrame) -> DataFrame:
+    """The counts of all ``parts`` in one row per group, 0 where a part lacks the group; null is a group of its own."""
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.groupBy(*by).agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c)
+                                   for c in rows.columns if c not in by])
+
+
 def _ledger_sits(m) -> DataFrame:
     """Ordinary SIT rows of the count ledger with their register band and rating."""
     c = m.ordinary_counts().where(F.col("tag_type") == SIT_TAG)
@@ -26,24 +38,22 @@ def _ledger_sits(m) -> DataFrame:
     return c.join(reg.select("tag_name", "risk_rating", "risk_band"), "tag_name", "left")
 
 
-def inventory_measures(m) -> DataFrame:
-    """Per workload: aggregate items and locations of the count ledger, SITs with aggregate
+def inventory_measures(m, by: Sequence[str] = ("workload",)) -> DataFrame:
+    """Per workload, location or both: aggregate items and locations of the count ledger, SITs with aggregate
     hits, files with an exported SIT, file-SIT tag rows and unique files of the inventory."""
     counts = m.ordinary_counts().where(F.col("item_count") > 0)
-    ledger = counts.groupBy("workload").agg(
+    ledger = counts.groupBy(*by).agg(
         F.sum("item_count").cast("bigint").alias("aggregate_items"),
         F.count_distinct("location").alias("locations"),
         F.count_distinct(F.when(F.col("tag_type") == SIT_TAG, F.col("tag_name"))).alias("sits_with_aggregate_hits"))
-    files = m.content.groupBy("workload").agg(
+    files = m.content.groupBy(*by).agg(
         F.count_distinct("doc_id").alias("unique_files"),
         F.count_distinct(F.when(F.col("tag_type") == SIT_TAG, F.col("doc_id"))).alias("files_with_exported_sit"))
-    workload_of = m.content.select("doc_id", "workload").dropDuplicates(["doc_id", "workload"])
-    pairs = (m.file_sit_tags().join(workload_of, "doc_id").groupBy("workload")
-             .agg(F.count(F.lit(1)).alias("file_sit_tag_rows")))
-    j = ledger.join(files, "workload", "full").join(pairs, "workload", "full")
-    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-    return j.select("workload", zero("aggregate_items"), zero("locations"), zero("sits_with_aggregate_hits"),
-                    zero("files_with_exported_sit"), zero("file_sit_tag_rows"), zero("unique_files"))
+    group_of = m.content.select("doc_id", *by).distinct()
+    pairs = m.file_sit_tags().join(group_of, "doc_id").groupBy(*by).agg(F.count(F.lit(1)).alias("file_sit_tag_rows"))
+    return _side_by_side(by, ledger, files, pairs).select(
+        *by, "aggregate_items", "locations", "sits_with_aggregate_hits", "files_with_exported_sit", "file_sit_tag_rows",
+        "unique_files")
 
 
 def confidence_measures(m) -> DataFrame:
@@ -61,14 +71,14 @@ def confidence_measures(m) -> DataFrame:
                       for c in ("low", "medium", "high")]))
 
 
-def content_risk_measures(m) -> DataFrame:
-    """Per workload: risk-weighted aggregate items and detected files, weighted average risk,
+def content_risk_measures(m, by: Sequence[str] = ("workload",)) -> DataFrame:
+    """Per workload, location or both: risk-weighted aggregate items and detected files, weighted average risk,
     critical / high-or-critical / unrated aggregate items, critical and high-or-critical
     detected files, and unrated SITs."""
     led = _ledger_sits(m).withColumn("_items", F.when(F.col("item_count") > 0, F.col("item_count")).otherwise(0))
     rating = F.coalesce(F.col("risk_rating"), F.lit(0))
     band = F.col("risk_band")
-    items = led.groupBy("workload").agg(
+    items = led.groupBy(*by).agg(
         F.sum(F.col("_items") * rating).cast("bigint").alias("risk_weighted_aggregate_items"),
         F.sum("_items").alias("_all_items"),
         F.sum(F.when(band == "Critical", F.col("_items")).otherwise(0)).cast("bigint").alias("critical_aggregate_items"),
@@ -76,39 +86,37 @@ def content_risk_measures(m) -> DataFrame:
         .alias("high_or_critical_aggregate_items"),
         F.sum(F.when(band == "Unrated", F.col("_items")).otherwise(0)).cast("bigint").alias("unrated_aggregate_items"),
         F.count_distinct(F.when(band == "Unrated", F.col("tag_name"))).alias("unrated_sits"))
-    workload_of = m.content.select("doc_id", "workload").dropDuplicates(["doc_id", "workload"])
-    tags = m.file_sit_tags().where(F.col("low") + F.col("medium") + F.col("high") > 0).join(workload_of, "doc_id")
-    files = tags.groupBy("workload").agg(
+    group_of = m.content.select("doc_id", *by).distinct()
+    tags = m.file_sit_tags().where(F.col("low") + F.col("medium") + F.col("high") > 0).join(group_of, "doc_id")
+    files = tags.groupBy(*by).agg(
         F.sum(rating).cast("bigint").alias("risk_weighted_detected_files"),
         F.count_distinct(F.when(band == "Critical", F.col("doc_id"))).alias("critical_detected_files"),
         F.count_distinct(F.when(band.isin("High", "Critical"), F.col("doc_id"))).alias("high_or_critical_detected_files"))
-    j = items.join(files, "workload", "full")
-    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-    return j.select("workload", zero("risk_weighted_aggregate_items"), zero("risk_weighted_detected_files"),
+    j = _side_by_side(by, items, files)
+    return j.select(*by, "risk_weighted_aggregate_items", "risk_weighted_detected_files",
                     _ratio(F.col("risk_weighted_aggregate_items"), F.col("_all_items")).alias("weighted_average_risk"),
-                    zero("critical_aggregate_items"), zero("high_or_critical_aggregate_items"),
-                    zero("critical_detected_files"), zero("high_or_critical_detected_files"),
-                    zero("unrated_aggregate_items"), zero("unrated_sits"))
+                    "critical_aggregate_items", "high_or_critical_aggregate_items", "critical_detected_files",
+                    "high_or_critical_detected_files", "unrated_aggregate_items", "unrated_sits")
 
 
-def user_exposure(m) -> DataFrame:
-    """Per department: users on files, files they created or modified, and the tagged files among them."""
+def user_exposure(m, by: Sequence[str] = ("department",)) -> DataFrame:
+    """Per department, or by role, display name, address or division: users on files, files they created or modified, and the tagged files among them."""
     bridge = m.file_user_bridge().withColumn("_user", F.coalesce("address", "display_name"))
     tagged = m.file_sit_tags().select("doc_id").distinct().withColumn("_tagged", F.lit(True))
     j = bridge.join(tagged, "doc_id", "left")
-    return j.groupBy("department").agg(
+    return j.groupBy(*by).agg(
         F.count_distinct("_user").alias("users_on_files"), F.count_distinct("doc_id").alias("user_files"),
         F.count_distinct(F.when(F.col("_tagged"), F.col("doc_id"))).alias("user_file_sit_tags"))
 
 
-def area_measures(m) -> DataFrame:
-    """Per content location: areas, file-SIT pairs, distinct SITs, matches, risk pressure and
+def area_measures(m, by: Sequence[str] = ("location",)) -> DataFrame:
+    """Per content location, or by area, classifier, category, band or label: areas, file-SIT pairs, distinct SITs, matches, risk pressure and
     density, SITs per file, band pair counts and label coverage of the tagged files."""
     loc = m.file_locations()
     t = m.area_tags().join(loc, "doc_id", "left")
     rating = F.coalesce(F.col("risk_rating"), F.lit(0))
     band = F.col("risk_band")
-    g = t.groupBy("location").agg(
+    g = t.groupBy(*by).agg(
         F.count_distinct("area").alias("areas"), F.count(F.lit(1)).alias("area_file_sit_pairs"),
         F.count_distinct("tag_name").alias("area_distinct_sits"),
         F.sum(F.col("low") + F.col("medium") + F.col("high")).cast("bigint").alias("area_total_matches"),
@@ -119,7 +127,7 @@ def area_measures(m) -> DataFrame:
         F.count_if(band == "Critical").alias("critical_pairs"),
         F.count_if(band == "Unrated").alias("unrated_pairs"),
         F.count_distinct(F.when(F.col("sensitivity_label").isNotNull(), F.col("doc_id"))).alias("_labelled"))
-    return g.select("location", "areas", "area_file_sit_pairs", "area_distinct_sits", "area_total_matches",
+    return g.select(*by, "areas", "area_file_sit_pairs", "area_distinct_sits", "area_total_matches",
                     "area_high_confidence_matches", "area_risk_pressure",
                     _ratio(F.col("area_risk_pressure"), F.col("_files")).alias("area_risk_density"),
                     _ratio(F.col("area_file_sit_pairs"), F.col("_files")).alias("area_sits_per_file"),
@@ -127,17 +135,17 @@ def area_measures(m) -> DataFrame:
                     (_ratio(F.col("_labelled"), F.col("_files")) * 100).alias("area_label_coverage_pct"))
 
 
-def cluster_measures(m) -> DataFrame:
-    """Per workload: clusters, their files with SITs, risk pressure and density (ratio of sums),
+def cluster_measures(m, by: Sequence[str] = ("workload",)) -> DataFrame:
+    """Per workload, or by location or top folder: clusters, their files with SITs, risk pressure and density (ratio of sums),
     high-confidence matches and total node size (areas)."""
     c = m.area_clusters()
-    g = c.groupBy("workload").agg(
+    g = c.groupBy(*by).agg(
         F.count(F.lit(1)).alias("graph_clusters"),
         F.sum("files_with_sit").cast("bigint").alias("cluster_files_with_sit"),
         F.sum("risk_pressure").cast("bigint").alias("cluster_risk_pressure"),
         F.sum("high_confidence_matches").cast("bigint").alias("cluster_high_confidence_matches"),
         F.sum("areas").cast("bigint").alias("cluster_node_size"))
-    return g.select("workload", "graph_clusters", "cluster_files_with_sit", "cluster_risk_pressure",
+    return g.select(*by, "graph_clusters", "cluster_files_with_sit", "cluster_risk_pressure",
                     _ratio(F.col("cluster_risk_pressure"), F.col("cluster_files_with_sit")).alias("cluster_risk_density"),
                     "cluster_high_confidence_matches", "cluster_node_size")
 

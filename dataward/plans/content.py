@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dataward.operators import content as C
 from dataward.operators import content_review as V
+from dataward.operators.content_filter import Values, narrowed
 from dataward.plans.context import star, tables
 
 
-def model(spark: SparkSession, root: str) -> C.ContentModel:
-    """The content model of ``root``, using the export's shared cleaned register."""
+def model(spark: SparkSession, root: str, include: Values | None = None, exclude: Values | None = None) -> C.ContentModel:
+    """The content model of ``root``, or the part that meets the conditions, as ``content_filter.narrowed`` tells."""
     t = tables(spark, root)
-    return C.ContentModel(t.content_records, star(spark, root).register_full, t.location_counts,
-                          t.user_directory)
+    whole = C.ContentModel(t.content_records, star(spark, root).register_full, t.location_counts, t.user_directory)
+    return narrowed(whole, include, exclude) if include or exclude else whole
 
 
 def normalize_content(spark: SparkSession, root: str) -> DataFrame:
@@ -41,57 +42,57 @@ def content_sit_detections(spark: SparkSession, root: str) -> DataFrame:
     return C.content_sit_detections(tables(spark, root).content_records)
 
 
-def file_sit_tags(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).file_sit_tags().select(
+def file_sit_tags(spark: SparkSession, root: str, **conditions) -> DataFrame:
+    return model(spark, root, **conditions).file_sit_tags().select(
         "doc_id", "tag_name", "observed_count", "low", "medium", "high", "risk_rating", "risk_band")
 
 
-def label_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).label_coverage()
+def label_coverage(spark: SparkSession, root: str, **conditions) -> DataFrame:
+    return model(spark, root, **conditions).label_coverage()
 
 
-def sit_exposure(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).sit_exposure()
+def sit_exposure(spark: SparkSession, root: str, **conditions) -> DataFrame:
+    return model(spark, root, **conditions).sit_exposure()
 
 
-def location_exposure(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).location_exposure()
+def location_exposure(spark: SparkSession, root: str, **conditions) -> DataFrame:
+    return model(spark, root, **conditions).location_exposure()
 
 
-def content_areas(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).content_areas()
+def content_areas(spark: SparkSession, root: str, **conditions) -> DataFrame:
+    return model(spark, root, **conditions).content_areas()
 
 
-def area_hotspots(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).area_hotspots()
+def area_hotspots(spark: SparkSession, root: str, **conditions) -> DataFrame:
+    return model(spark, root, **conditions).area_hotspots()
 
 
-def file_user_bridge(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).file_user_bridge()
+def file_user_bridge(spark: SparkSession, root: str, **conditions) -> DataFrame:
+    return model(spark, root, **conditions).file_user_bridge()
 
 
-def exposure_graph(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).exposure_graph()
+def exposure_graph(spark: SparkSession, root: str, **conditions) -> DataFrame:
+    return model(spark, root, **conditions).exposure_graph()
 
 
-def graph_nodes(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).graph_nodes()
+def graph_nodes(spark: SparkSession, root: str, **conditions) -> DataFrame:
+    return model(spark, root, **conditions).graph_nodes()
 
 
-def graph_adjacency(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).graph_adjacency()
+def graph_adjacency(spark: SparkSession, root: str, **conditions) -> DataFrame:
+    return model(spark, root, **conditions).graph_adjacency()
 
 
-def area_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).area_clusters()
+def area_clusters(spark: SparkSession, root: str, **conditions) -> DataFrame:
+    return model(spark, root, **conditions).area_clusters()
 
 
-def exposure_flows(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).exposure_flows()
+def exposure_flows(spark: SparkSession, root: str, **conditions) -> DataFrame:
+    return model(spark, root, **conditions).exposure_flows()
 
 
-def executive_findings(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return model(spark, root).executive_findings(k)
+def executive_findings(spark: SparkSession, root: str, k: int = 10, **conditions) -> DataFrame:
+    return model(spark, root, **conditions).executive_findings(k)
 
 
 def record_lookup(spark: SparkSession, root: str, limit: int = 50, **filters) -> DataFrame:
@@ -127,8 +128,9 @@ def _measure(name: str):
     from dataward.operators import content_measures as CM
     measure = getattr(CM, name)
 
-    def job(spark: SparkSession, root: str, **params) -> DataFrame:
-        return measure(model(spark, root), **params)
+    def job(spark: SparkSession, root: str, include: Values | None = None, exclude: Values | None = None,
+            **params) -> DataFrame:
+        return measure(model(spark, root, include, exclude), **params)
     job.__name__ = name
     job.__doc__ = measure.__doc__
     return job
