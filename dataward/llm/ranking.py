@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dataward.llm.rules import STOP_WORDS
+from dataward.llm.staging import staged
 
-SAMPLE_ROWS = 20_000
-PAIRS = 40_000
+LEVELS = 16  # per unit of score
 THRESHOLD = 0.7
 
 _STOPS = frozenset(STOP_WORDS)
@@ -62,56 +62,100 @@ class QualityModel(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(level, -30, 30)))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
-                id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
-    """Learn from at most ``sample_rows`` labelled documents, chosen by a hash of their id.
+def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
+    """Learn from every labelled document, each good one preferred to each bad one.
 
     ``labels`` has the id and ``quality`` (1 good, 0 bad); rows with a null in
     either are left out.  Without a document of each kind every text scores the
     threshold.
     """
-    chosen = (labels.where(F.col("quality").isin(0, 1) & F.col(id_col).isNotNull())
-              .select(F.col(id_col).alias("_id"), F.col("quality").cast("int").alias("_quality")).distinct()
-              .orderBy(F.xxhash64("_id"), "_id", "_quality").limit(sample_rows))
+    known = (labels.where(F.col("quality").isin(0, 1) & F.col(id_col).isNotNull())
+             .select(F.col(id_col).alias("_id"), F.col("quality").cast("int").alias("quality")).distinct())
 
+    @F.pandas_udf("array<double>")
     def measure(texts: pd.Series) -> pd.Series:
         return pd.Series([features(x) for x in texts])
 
-    rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-            .join(F.broadcast(chosen), "_id")  # sample_rows at most
-            .select("_id", "_quality", F.pandas_udf(measure, "array<double>")("_text").alias("x")).collect())
-    rows.sort(key=lambda r: (r["_id"], r["_quality"], r["x"]))
-    good, bad = (np.array([r["x"] for r in rows if r["_quality"] == k]).reshape(-1, len(features(None))) for k in (1, 0))
-    both = np.concatenate([good, bad])
-    if not len(good) or not len(bad):
-        k = both.shape[1]
+    measured = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("_id"), measure(text_col).alias("x"))
+    rows = staged(measured.join(known, "_id").select("quality", "x"), "labelled-features")
+    k = len(features(None))
+    good, bad = _levels(rows, np.zeros(k), np.zeros(k))
+    n = good.counts.sum() + bad.counts.sum()
+    if not len(good.counts) or not len(bad.counts):
         return QualityModel(np.zeros(k), np.ones(k), np.zeros(k), 0.0, 1.0)
-    mean, scale = both.mean(axis=0), both.std(axis=0) + 1e-3
-    draw = np.random.default_rng(7)
-    pairs = (good[draw.integers(len(good), size=PAIRS)] - bad[draw.integers(len(bad), size=PAIRS)]) / scale
-    weights = _logistic(pairs)
-    raw = (both - mean) / scale @ weights
+    mean = (good.sums.sum(axis=0) + bad.sums.sum(axis=0)) / n
+    spreads = (good.products.sum(axis=0) + bad.products.sum(axis=0)) / n - np.outer(mean, mean)
+    scale = np.sqrt(np.maximum(np.diag(spreads), 0)) + 1e-3
+    weights = _preferences(rows, mean, scale)
+    spread = float(np.sqrt(max(weights / scale @ spreads @ (weights / scale), 0)))
     # as many labelled texts lie under the threshold as are bad
-    share = len(bad) / len(both)
-    order = np.sort(raw)
-    k = min(max(round(share * len(order)), 1), len(order) - 1)
-    return QualityModel(mean, scale, weights, float(order[k - 1] + order[k]) / 2, float(raw.std()) / 4 + 1e-9)
+    under = min(max(round(bad.counts.sum()), 1), round(n) - 1)
+    return QualityModel(mean, scale, weights, _cut(rows, mean, weights / scale, spread, under), spread / 4 + 1e-9)
 
 
-def _logistic(pairs: np.ndarray, penalty: float = 1e-3, rounds: int = 30) -> np.ndarray:
-    """Weights under which each difference is most likely positive (Newton's method, ridge penalty)."""
-    weights = np.zeros(pairs.shape[1])
+class _Levels(NamedTuple):
+    """Texts of one kind by level of score: their number, and the sums of their features and of the features' products."""
+
+    counts: np.ndarray
+    sums: np.ndarray
+    products: np.ndarray
+
+
+def _raw(mean: np.ndarray, weights: np.ndarray) -> Column:
+    return sum(((F.col("x")[i] - float(m)) * float(w) for i, (m, w) in enumerate(zip(mean, weights, strict=True))), F.lit(0.0))
+
+
+def _levels(rows: DataFrame, mean: np.ndarray, weights: np.ndarray) -> tuple[_Levels, _Levels]:
+    """The good and the bad texts of ``rows``, summed up in at most ``60 * LEVELS`` levels each."""
+    k = len(weights)
+    x, upper = [F.col("x")[i] for i in range(k)], np.triu_indices(k)
+    level = F.round(F.greatest(F.lit(-30.0), F.least(F.lit(30.0), _raw(mean, weights))) * LEVELS).cast("int")
+    found = rows.groupBy("quality", level.alias("level")).agg(
+        F.count(F.lit(1)).cast("double"), *[F.sum(c) for c in x],
+        *[F.sum(x[i] * x[j]) for i, j in zip(*upper, strict=True)]).orderBy("quality", "level").collect()
+    kinds = []
+    for kind in (1, 0):
+        table = np.array([r[2:] for r in found if r[0] == kind]).reshape(-1, 1 + k + len(upper[0]))
+        products = np.zeros((len(table), k, k))
+        products[:, *upper] = products[:, *upper[::-1]] = table[:, 1 + k:]
+        kinds.append(_Levels(table[:, 0], table[:, 1:1 + k], products))
+    return kinds[0], kinds[1]
+
+
+def _preferences(rows: DataFrame, mean: np.ndarray, scale: np.ndarray, penalty: float = 1e-3,
+                 rounds: int = 30) -> np.ndarray:
+    """Weights under which each good text most likely beats each bad one (Newton's method, ridge penalty).
+
+    Texts of one level count with their mean score, so a round reads every text once and still weighs all pairs.
+    """
+    weights = np.zeros(len(scale))
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(pairs @ weights, -30, 30)))
-        slope = pairs.T @ (1 - p) / len(pairs) - penalty * weights
-        curve = (pairs * (p * (1 - p))[:, None]).T @ pairs / len(pairs) + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
+        good, bad = _levels(rows, mean, weights / scale)
+        (n, xs, xx), (m, ys, yy) = ((c, s / scale, q / np.outer(scale, scale)) for c, s, q in (good, bad))
+        ahead = (xs @ weights / n)[:, None] - (ys @ weights / m)[None, :]
+        p = 1 / (1 + np.exp(-np.clip(ahead, -30, 30)))
+        pairs = n.sum() * m.sum()
+        slope = (xs.T @ ((1 - p) @ m) - ys.T @ (n @ (1 - p))) / pairs - penalty * weights
+        unsure = p * (1 - p)
+        cross = xs.T @ unsure @ ys
+        curve = np.tensordot(unsure @ m, xx, 1) + np.tensordot(n @ unsure, yy, 1) - cross - cross.T
+        step = np.linalg.solve(curve / pairs + penalty * np.eye(len(weights)), slope)
         weights += step
-        if np.abs(step).max() < 1e-8:
+        if np.abs(step).max() < 1e-3:
             break
     return weights
 
 
+def _cut(rows: DataFrame, mean: np.ndarray, weights: np.ndarray, spread: float, under: int) -> float:
+    """The score with ``under`` of all texts below it, to a thousandth of the scores' ``spread``."""
+    step = F.greatest(F.lit(-50.0), F.least(F.lit(50.0), F.col("raw") / (spread + 1e-9)))
+    steps = (rows.select(_raw(mean, weights).alias("raw")).groupBy(F.round(step * 1000).alias("step"))
+             .agg(F.count(F.lit(1)), F.min("raw"), F.max("raw")).orderBy("step").collect())
+    ends = np.cumsum([r[1] for r in steps])
+    low, high = (steps[int(np.searchsorted(ends, place))] for place in (under, under + 1))
+    return float(low[3] + high[2]) / 2
+
+
 def quality_score(model: QualityModel) -> Callable[[Column], Column]:
     """A column function giving the score of a text; a text without words scores 0."""
     @F.pandas_udf("double")
